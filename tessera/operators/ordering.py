@@ -54,22 +54,25 @@ def with_position(
     group_cols: Sequence[str] = (),
     bucket: Column | None = None,
     num_buckets: int | None = None,
+    bound_cols: int | None = None,
 ) -> DataFrame:
     """Add ``pos_col``, numbering rows from 0 in ``order_cols`` order within each group.
 
     ``order_cols`` must be unique within a group.  ``bucket`` may give an integer bucket
     that grows with the order (for a uniform hash ``u`` use ``floor(u * n)``); otherwise
-    bucket bounds are taken from a bounded sample of the order tuple.  Groups should be
+    bucket bounds are taken from a bounded sample of the order tuple (or of its first
+    ``bound_cols`` columns, to keep long text out of the bounds).  Groups should be
     few (epochs, splits); per-series numbering uses a partitioned window instead.
     """
     group_cols = list(group_cols)
     order_cols = list(order_cols)
     nb = _num_buckets(df, num_buckets)
     if bucket is None:
-        bounds = _sampled_bounds(df, group_cols + order_cols, nb)
+        bcols = (group_cols + order_cols)[: len(group_cols) + bound_cols] if bound_cols else group_cols + order_cols
+        bounds = _sampled_bounds(df, bcols, nb)
         if bounds:
-            key = F.struct(*[F.col(c) for c in group_cols + order_cols])
-            cond = [F.when(key >= _bound_literal(b, group_cols + order_cols), 1).otherwise(0) for b in bounds]
+            key = F.struct(*[F.col(c) for c in bcols])
+            cond = [F.when(key >= _bound_literal(b, bcols), 1).otherwise(0) for b in bounds]
             bucket = sum(cond[1:], cond[0])
         else:
             bucket = F.lit(0)
