@@ -21,18 +21,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     local-mode session without the setting gets a fresh temporary folder, which is then
     registered as the session's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    jdir = sc._jsc.sc().getCheckpointDir()
+    if jdir.isDefined():
+        return jdir.get()
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.getCheckpointDir()
-        root = jdir.get() if jdir.isPresent() else None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
         root = tempfile.mkdtemp(prefix="tessera-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(root)
+    jdir = sc._jsc.sc().getCheckpointDir()
+    return jdir.get() if jdir.isDefined() else root
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

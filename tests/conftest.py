@@ -13,10 +13,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = build_local_session(cores=8, app="tessera-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="tessera-test-ckpt-")
-        s.conf.set("spark.checkpoint.dir", root)
-        s.sparkContext.setCheckpointDir(root)
+    if not s.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-test-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
