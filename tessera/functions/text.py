@@ -26,15 +26,14 @@ def standardize_tokens(text: Column) -> Column:
 
 
 def codepoints(text: Column) -> Column:
-    """Unicode code points of a string, from its UTF-32 (big-endian) encoding."""
+    """Unicode code points of a string, from its UTF-32 (big-endian) encoding.
+
+    The hex form is cut into 8-digit chunks by one regular-expression pass; the per-chunk
+    lambda sees only its own chunk, so the work is linear in the text length.
+    """
     hexed = F.hex(F.encode(text, "UTF-32"))
-    n = (F.length(hexed) / 8).cast("int")
-    return F.when(text.isNull(), F.lit(None)).when(n == 0, F.array().cast("array<int>")).otherwise(
-        F.transform(
-            F.sequence(F.lit(0), n - 1),
-            lambda i: F.conv(F.substring(hexed, i * 8 + 1, 8), 16, 10).cast("int"),
-        )
-    )
+    chunks = F.regexp_extract_all(hexed, F.lit("([0-9A-F]{8})"), 1)
+    return F.when(text.isNotNull(), F.transform(chunks, lambda c: F.conv(c, 16, 10).cast("int")))
 
 
 def from_codepoints(cps: Column) -> Column:

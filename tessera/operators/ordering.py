@@ -55,13 +55,15 @@ def with_position(
     bucket: Column | None = None,
     num_buckets: int | None = None,
     bound_cols: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``pos_col``, numbering rows from 0 in ``order_cols`` order within each group.
 
     ``order_cols`` must be unique within a group.  ``bucket`` may give an integer bucket
     that grows with the order (for a uniform hash ``u`` use ``floor(u * n)``); otherwise
     bucket bounds are taken from a bounded sample of the order tuple (or of its first
-    ``bound_cols`` columns, to keep long text out of the bounds).  Groups should be
+    ``bound_cols`` columns, to keep long text out of the bounds).  With ``weight`` the
+    position is the sum of the weights of all earlier rows (a global prefix sum).  Groups should be
     few (epochs, splits); per-series numbering uses a partitioned window instead.
     """
     group_cols = list(group_cols)
@@ -78,8 +80,13 @@ def with_position(
             bucket = F.lit(0)
     b = df.withColumn("_bkt", bucket.cast("int"))
     w = Window.partitionBy("_bkt", *group_cols).orderBy(*order_cols)
-    numbered = b.withColumn("_rn", F.row_number().over(w) - 1)
-    counts = b.groupBy("_bkt", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
+    if weight:
+        before = w.rowsBetween(Window.unboundedPreceding, -1)
+        numbered = b.withColumn("_rn", F.coalesce(F.sum(weight).over(before), F.lit(0)))
+        counts = b.groupBy("_bkt", *group_cols).agg(F.sum(weight).alias("_cnt"))
+    else:
+        numbered = b.withColumn("_rn", F.row_number().over(w) - 1)
+        counts = b.groupBy("_bkt", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
     cw = Window.partitionBy(*group_cols).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(cw), F.lit(0))).drop("_cnt")
     out = numbered.join(F.broadcast(offsets), ["_bkt", *group_cols])

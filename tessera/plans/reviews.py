@@ -180,10 +180,11 @@ def review_multi_hot(spark: SparkSession, data_dir: str, mode: str = "count", wi
 def sequence_masks(spark: SparkSession, data_dir: str, length: int = 20) -> DataFrame:
     """Padding mask and combined padding-and-causal mask of each padded id list."""
     ids = review_token_ids(spark, data_dir, length)
-    pad = F.transform("ids", lambda i: i != 0)
+    d = ids.select("review_id", F.transform("ids", lambda i: i != 0).alias("pad_mask"))
     idx = F.sequence(F.lit(0), F.lit(length - 1))
-    combined = F.transform(idx, lambda i: F.transform(idx, lambda j: (j <= i) & (F.element_at("ids", j + 1) != 0)))
-    return ids.select("review_id", pad.alias("pad_mask"), combined.alias("combined"))
+    # Each row's pad mask enters the nested lambdas as an argument, computed once per row.
+    rows = F.zip_with(idx, F.array_repeat("pad_mask", length), lambda i, pm: F.zip_with(idx, pm, lambda j, p: (j <= i) & p))
+    return d.select("review_id", "pad_mask", rows.alias("combined"))
 
 
 def token_set_ops(spark: SparkSession, data_dir: str) -> DataFrame:
