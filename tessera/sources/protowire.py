@@ -1,0 +1,103 @@
+"""Protocol-buffer wire format for the few message shapes the library exchanges.
+
+Only varints and length-delimited fields are needed: strings, bytes, int32/int64
+(varint, packed when repeated) and nested messages.  These are per-row helpers that
+run inside Arrow-batched Python tasks.
+"""
+
+from __future__ import annotations
+
+
+def varint(n: int) -> bytes:
+    """Base-128 varint; negative int32/int64 values use their 64-bit two's complement."""
+    if n < 0:
+        n += 1 << 64
+    out = bytearray()
+    while True:
+        b = n & 0x7F
+        n >>= 7
+        if n:
+            out.append(b | 0x80)
+        else:
+            out.append(b)
+            return bytes(out)
+
+
+def read_varint(buf: bytes, i: int) -> tuple[int, int]:
+    shift = result = 0
+    while True:
+        b = buf[i]
+        i += 1
+        result |= (b & 0x7F) << shift
+        if not b & 0x80:
+            return result, i
+        shift += 7
+
+
+def field_bytes(number: int, payload: bytes) -> bytes:
+    """A length-delimited field (wire type 2)."""
+    return varint((number << 3) | 2) + varint(len(payload)) + payload
+
+
+def field_varint(number: int, value: int) -> bytes:
+    """A varint field (wire type 0)."""
+    return varint(number << 3) + varint(value)
+
+
+def fields(buf: bytes) -> list[tuple[int, int, object]]:
+    """Decode a message into (field number, wire type, value) triples."""
+    out, i, n = [], 0, len(buf)
+    while i < n:
+        key, i = read_varint(buf, i)
+        num, wt = key >> 3, key & 7
+        if wt == 0:
+            v, i = read_varint(buf, i)
+        elif wt == 2:
+            ln, i = read_varint(buf, i)
+            v = bytes(buf[i : i + ln])
+            i += ln
+        elif wt == 5:
+            v = bytes(buf[i : i + 4])
+            i += 4
+        elif wt == 1:
+            v = bytes(buf[i : i + 8])
+            i += 8
+        else:
+            raise ValueError(f"unsupported wire type {wt}")
+        out.append((num, wt, v))
+    return out
+
+
+def packed_varints(buf: bytes) -> list[int]:
+    vals, i = [], 0
+    while i < len(buf):
+        v, i = read_varint(buf, i)
+        vals.append(v - (1 << 64) if v >= 1 << 63 else v)
+    return vals
+
+
+# ------------------------------------------------------------- Person(name=1, id=2, email=3)
+def encode_person(name: str | None, pid: int | None, emails: list[str] | None) -> bytes:
+    """proto3 Person: fields in number order, empty name and zero id omitted."""
+    out = b""
+    if name:
+        out += field_bytes(1, name.encode("utf-8"))
+    if pid:
+        out += field_varint(2, pid)
+    for e in emails or []:
+        out += field_bytes(3, e.encode("utf-8"))
+    return out
+
+
+def decode_person(buf: bytes) -> tuple[str, int, list[str]]:
+    name, pid, emails = "", 0, []
+    for num, wt, v in fields(buf):
+        if num == 1 and wt == 2:
+            name = v.decode("utf-8")
+        elif num == 2 and wt == 0:
+            pid = v - (1 << 64) if v >= 1 << 63 else v
+            if pid >= 1 << 31:
+                pid -= 1 << 32
+        elif num == 3 and wt == 2:
+            emails.append(v.decode("utf-8"))
+    return name, pid, emails
