@@ -86,3 +86,32 @@ def test_pacf_first_lag_equals_acf(spark, sf001):
     pacf = {r["route"]: r["pacf"] for r in R.ridership_partial_autocorrelation(spark, sf001).where("lag = 1").collect()}
     for r in acf:
         assert abs(r["acf"] - pacf[r["route"]]) < 1e-9
+
+
+def test_models_beat_naive(spark, sf001):
+    from tessera.plans import ridership_models as RM
+
+    w = {r["split"]: r for r in RM.ridership_window_model(spark, sf001).collect()}
+    assert w["valid"]["mae_riders"] < w["valid"]["naive_mae_riders"]
+    m = RM.ridership_multistep_model(spark, sf001).collect()
+    assert sum(r["mae_riders"] for r in m) < sum(r["naive_mae_riders"] for r in m)
+
+
+def test_sarima_recovers_planted_process():
+    import numpy as np
+
+    from tessera.plans.ridership_models import sarima_one_step
+
+    rng = np.random.default_rng(0)
+    n, phi, theta = 800, 0.6, -0.5
+    e = rng.normal(size=n)
+    z = np.zeros(n)
+    for t in range(8, n):
+        z[t] = phi * z[t - 1] + e[t] + theta * e[t - 7]
+    y = np.cumsum(np.r_[np.zeros(7), z])[:n] * 0 + 100
+    y = np.zeros(n)
+    for t in range(n):
+        y[t] = (y[t - 7] if t >= 7 else 100.0) + z[t]
+    f = sarima_one_step(y)
+    expect = y[n - 7] + phi * z[-1] + theta * e[n - 7]
+    assert abs(f - expect) < 0.5
