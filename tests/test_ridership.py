@@ -108,7 +108,6 @@ def test_sarima_recovers_planted_process():
     z = np.zeros(n)
     for t in range(8, n):
         z[t] = phi * z[t - 1] + e[t] + theta * e[t - 7]
-    y = np.cumsum(np.r_[np.zeros(7), z])[:n] * 0 + 100
     y = np.zeros(n)
     for t in range(n):
         y[t] = (y[t - 7] if t >= 7 else 100.0) + z[t]
