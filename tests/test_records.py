@@ -32,9 +32,9 @@ def test_export_import_law(spark, tiny, tmp_path):
     with gzip.open(os.path.join(path, files[0]), "rb") as fh:
         assert len(list(R.read_frames(fh.read()))) > 0
     back = RR.import_rows(spark, path)
-    j = back.join(clean, "review_id")
+    j = back.join(clean.withColumnRenamed("label", "src_label"), "review_id")
     assert back.count() == clean.count()
-    bad = j.where((F.col("text") != F.col("text_clean")) | (F.col("label") != F.coalesce(clean["label"].cast("long"), F.lit(-1))))
+    bad = j.where((F.col("text") != F.col("text_clean")) | (F.col("label") != F.coalesce(F.col("src_label").cast("long"), F.lit(-1))))
     assert bad.count() == 0
 
 
