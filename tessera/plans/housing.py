@@ -6,17 +6,15 @@ Input table ``housing_lines(path, line_no, line)`` holds the raw lines of CSV sh
 
 from __future__ import annotations
 
-import json
-import math
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import seeded_uniform
 from tessera.operators import encoders as E
 from tessera.operators.ordering import seeded_order, shares_split, with_position
-from tessera.session import read_table, scratch_path
+from tessera.session import read_table
 
 HEADER = "MedInc,HouseAge,AveRooms,AveBedrms,Population,AveOccup,Latitude,Longitude,MedianHouseValue"
 N_FEATURES = 8
@@ -110,36 +108,34 @@ def housing_shard_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_csv_shards(assigned: DataFrame, out_dir: str) -> list[str]:
-    """Write ``my_{split}_{NN}.csv`` files with the header, rows in shard order; replaces ``out_dir``.
+    """Write ``my_{split}_{NN}.csv`` files with the header, rows in shard order, replacing ``out_dir`` as a whole.
 
-    Each shard is written by one task (hash partitioned by file name, sorted by line),
-    then the part file is renamed to its shard name through the Hadoop file system.
+    Each shard is written by one task (hash partitioned by file name, sorted by line);
+    Spark's overwrite replaces the folder, then each part file is renamed to its shard
+    name and the partition folder this write created is removed.
     """
     spark = assigned.sparkSession
     name = F.format_string("my_%s_%02d", F.col("split"), F.col("shard"))
     cols = [F.col("features")[i].cast("string").alias(h) for i, h in enumerate(HEADER.split(",")[:-1])]
     rows = assigned.select(name.alias("file"), "line_no", *cols, F.col("y").cast("string").alias("MedianHouseValue"))
-    staged = out_dir.rstrip("/") + "/_staged"
     (
         rows.repartition("file").sortWithinPartitions("file", "line_no").drop("line_no")
-        .write.mode("overwrite").partitionBy("file").option("header", True).csv(staged)
+        .write.mode("overwrite").partitionBy("file").option("header", True).csv(out_dir)
     )
     jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(staged)
-    fs = root.getFileSystem(conf)
+    root = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
     written = []
     for st in fs.listStatus(root):
         dname = st.getPath().getName()
-        if not dname.startswith("file="):
+        if not (st.isDirectory() and dname.startswith("file=")):
             continue
         parts = [s.getPath() for s in fs.listStatus(st.getPath()) if s.getPath().getName().endswith(".csv")]
         target = jvm.org.apache.hadoop.fs.Path(out_dir.rstrip("/") + "/" + dname[5:] + ".csv")
         if parts:
-            fs.delete(target, False)
             fs.rename(parts[0], target)
             written.append(str(target))
-    fs.delete(root, True)
+        fs.delete(st.getPath(), True)
     return sorted(written)
 
 

@@ -58,6 +58,11 @@ def review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_reviews(read_table(spark, data_dir, "reviews"))[0]
 
 
+def review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct review rows rejected at ingestion, with the reason."""
+    return ingest_reviews(read_table(spark, data_dir, "reviews"))[1]
+
+
 def upsert_reviews(current: DataFrame, incoming_raw: DataFrame) -> DataFrame:
     """Merge a later load into a clean table by review_id: incoming good rows replace older ones."""
     new, _ = ingest_reviews(incoming_raw)

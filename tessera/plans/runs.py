@@ -49,6 +49,11 @@ def diverged_runs(resolved: DataFrame) -> DataFrame:
     )
 
 
+def run_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs whose resolved loss became NaN or infinite, with the first diverged epoch and batch."""
+    return diverged_runs(run_log_resolve(spark, data_dir))
+
+
 RUN_LOG_RESOLVE_SQL = """
 SELECT run_id, epoch, batch, lr, loss, val_loss,
   (loss IS NOT NULL AND NOT isnan(loss) AND NOT isinf(loss)) AS finite FROM (
