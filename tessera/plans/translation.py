@@ -116,7 +116,7 @@ def corrupt_rows(pairs: DataFrame, seed: int = SEED) -> DataFrame:
     d = d.withColumn("_oi", F.array_position(a, F.col("_orig")) - 1)
     j = F.floor(seeded_uniform(seed, F.col("pair_id"), F.lit(2)) * F.lit(len(alphabet) - 1)).cast("int")
     d = d.withColumn("_rep", F.element_at(a, F.when(j < F.col("_oi"), j).otherwise(j + 1) + 1))
-    changed = F.transform("_c", lambda c, i: F.when(i == F.col("_pos"), F.col("_rep")).otherwise(c))
+    changed = F.concat(F.slice("_c", 1, F.col("_pos")), F.array("_rep"), F.slice("_c", F.col("_pos") + 2, F.size("_c")))
     neg = d.select("pair_id", F.lit(0.0).alias("label"), from_codepoints(changed).alias("text"))
     posi = pairs.select("pair_id", F.lit(1.0).alias("label"), F.col("source").alias("text"))
     return posi.unionByName(neg)
@@ -127,9 +127,11 @@ def corrupt_negatives(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
     return corrupt_rows(_pairs(spark, data_dir), seed)
 
 
-def _bigrams(text):
-    cps = codepoints(text)
-    return F.transform(F.sequence(F.lit(0), F.size(cps) - 2), lambda i: F.concat_ws(",", F.element_at(cps, i + 1).cast("string"), F.element_at(cps, i + 2).cast("string")))
+def _bigrams(cps):
+    """Adjacent code-point pairs as 'a,b' strings; the list enters only as zipped arguments."""
+    n = F.size(cps)
+    pairs = F.arrays_zip(F.slice(cps, 1, n - 1).alias("a"), F.slice(cps, 2, n - 1).alias("b"))
+    return F.transform(pairs, lambda z: F.concat_ws(",", z["a"].cast("string"), z["b"].cast("string")))
 
 
 def grammar_classifier(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -141,7 +143,8 @@ def grammar_classifier(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     pairs = _pairs(spark, data_dir)
     rows = corrupt_rows(pairs, seed).join(pairs.select("pair_id", "split"), "pair_id")
     rows = rows.withColumn("_rk", F.xxhash64("pair_id", "label"))
-    grams = rows.select("_rk", "split", "label", F.explode(F.when(F.length("text") >= 2, _bigrams(F.col("text")))).alias("g"))
+    rows = rows.withColumn("_cps", codepoints(F.col("text")))
+    grams = rows.select("_rk", "split", "label", F.explode(F.when(F.size("_cps") >= 2, _bigrams(F.col("_cps")))).alias("g"))
     table = grams.where((F.col("split") == "train") & (F.col("label") == 1.0)).groupBy("g").agg(F.log(F.count(F.lit(1)).cast("double")).alias("lc"))
     j = grams.join(table, "g", "left")
     feats = j.groupBy("_rk").agg(
@@ -149,7 +152,7 @@ def grammar_classifier(spark: SparkSession, data_dir: str, seed: int = SEED) ->
         F.coalesce(F.min("lc"), F.lit(-1.0)).alias("min_lc"),
         F.coalesce(F.avg("lc"), F.lit(-1.0)).alias("mean_lc"),
     )
-    data = rows.join(feats, "_rk", "left").na.fill(0.0, ["unseen", "min_lc", "mean_lc"])
+    data = rows.drop("_cps").join(feats, "_rk", "left").na.fill(0.0, ["unseen", "min_lc", "mean_lc"])
     data = VectorAssembler(inputCols=["unseen", "min_lc", "mean_lc"], outputCol="x").transform(data).cache()
     model = LogisticRegression(featuresCol="x", labelCol="label", maxIter=50).fit(data.where(F.col("split") == "train"))
     p = model.transform(data)
