@@ -53,6 +53,23 @@ def encode_tokens(tokens: Column, vocab_map: Column, unknown_id: int = 1) -> Col
     return F.transform(tokens, lambda t: F.coalesce(F.try_element_at(vocab_map, t), F.lit(unknown_id)))
 
 
+def encode_rows(rows: DataFrame, key_cols: list[str], tokens: Column, vocab: DataFrame, unknown_id: int = 1, cap: int | None = None) -> DataFrame:
+    """(key_cols..., ids): token lists encoded by a join with the vocabulary, order kept.
+
+    Tokens are exploded with their position, joined to ``vocab(token, token_id)`` and
+    regrouped per row; the regroup's map-side partial aggregate leaves about one row per
+    input row for the shuffle.  The vocabulary is broadcast only when ``cap`` bounds it.
+    """
+    ex = rows.select(*key_cols, F.posexplode_outer(tokens).alias("_pos", "token"))
+    v = vocab.select("token", "token_id")
+    if cap is not None and cap <= MAX_INLINE_VOCAB:
+        v = F.broadcast(v)
+    j = ex.join(v, "token", "left")
+    item = F.when(F.col("_pos").isNotNull(), F.struct("_pos", F.coalesce("token_id", F.lit(unknown_id)).alias("id")))
+    g = j.groupBy(*key_cols).agg(F.array_sort(F.collect_list(item)).alias("_e"))
+    return g.select(*key_cols, F.transform("_e", lambda s: s["id"]).alias("ids"))
+
+
 def pad_or_cut(ids: Column, length: int, pad: int = 0) -> Column:
     """Cut to the first ``length`` ids or right-pad with ``pad``."""
     cut = F.slice(ids, 1, length)

@@ -140,11 +140,9 @@ UNION ALL SELECT CAST(token_id AS INTEGER), token, count FROM top WHERE token_id
 
 def token_id_rows(spark: SparkSession, data_dir: str, length: int | None = None) -> DataFrame:
     """Every distinct review row as vocabulary ids, with its row key ``_row``."""
-    vocab = T.vocabulary_map(review_vocabulary(spark, data_dir))
+    vocab = review_vocabulary(spark, data_dir)
     rows = T.row_key(distinct_reviews(spark, data_dir))
-    toks = F.coalesce(standardize_tokens(F.col("text")), F.array().cast("array<string>"))
-    ids = T.encode_tokens(toks, vocab)
-    out = rows.select("_row", "review_id", "split", ids.alias("ids"))
+    out = T.encode_rows(rows, ["_row", "review_id", "split"], standardize_tokens(F.col("text")), vocab, cap=VOCAB_SIZE)
     out = out.withColumn("n_tokens", F.size("ids"))
     if length is not None:
         out = out.withColumn("ids", T.pad_or_cut(F.col("ids"), length))

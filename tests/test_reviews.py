@@ -58,3 +58,13 @@ def test_token_set_ops_small(spark):
     b = F.array_distinct(F.slice("ids", 51, 50))
     r = df.select(F.array_sort(F.array_except(a, b)).alias("d"), F.array_sort(F.array_intersect(a, b)).alias("i")).first()
     assert r["d"] == [2, 3, 5] and r["i"] == [0, 7]
+
+
+def test_join_encoding_equals_map_encoding(spark, tiny):
+    vocab = RV.review_vocabulary(spark, tiny)
+    rows = T.row_key(RV.distinct_reviews(spark, tiny))
+    by_join = {r["_row"]: r["ids"] for r in T.encode_rows(rows, ["_row"], standardize_tokens(F.col("text")), vocab, cap=1000).collect()}
+    m = T.vocabulary_map(vocab)
+    toks = F.coalesce(standardize_tokens(F.col("text")), F.array().cast("array<string>"))
+    by_map = {r["_row"]: r["ids"] for r in rows.select("_row", T.encode_tokens(toks, m).alias("ids")).collect()}
+    assert by_join == by_map
