@@ -173,6 +173,17 @@ class RecordFiles(DataSource):
         return RecordReader(self.options)
 
 
+def local_path(path: str) -> str:
+    """A POSIX path for Python file access: ``file:`` URIs lose their scheme; other schemes are rejected."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if "://" in path:
+        raise ValueError(f"record files need a mounted POSIX path, got {path}")
+    return path
+
+
 class _Written(WriterCommitMessage):
     def __init__(self, files):
         self.files = files
@@ -180,7 +191,7 @@ class _Written(WriterCommitMessage):
 
 class RecordWriter(DataSourceWriter):
     def __init__(self, options):
-        self.path = options["path"]
+        self.path = local_path(options["path"])
         self.gzip = options.get("compression", "none") == "gzip"
 
     def write(self, iterator):
@@ -211,7 +222,7 @@ class _File(InputPartition):
 
 class RecordReader(DataSourceReader):
     def __init__(self, options):
-        self.path = options["path"]
+        self.path = local_path(options["path"])
 
     def partitions(self):
         files = sorted(f for f in os.listdir(self.path) if f.endswith(".records") or f.endswith(".records.gz"))
