@@ -107,7 +107,10 @@ def repeat_and_batch(spark: SparkSession, data_dir: str, repeats: int = 3, batch
 def corrupt_rows(pairs: DataFrame, seed: int = SEED) -> DataFrame:
     """Each source as a positive (1.0) and a copy with one code point replaced from the alphabet as a negative (0.0)."""
     cps = pairs.select("pair_id", codepoints(F.col("source")).alias("_c"))
-    alphabet = sorted(r[0] for r in cps.select(F.explode("_c").alias("c")).distinct().collect())
+    distinct = cps.select(F.explode("_c").alias("c")).distinct().limit(T.MAX_INLINE_VOCAB + 1).collect()
+    if len(distinct) > T.MAX_INLINE_VOCAB:
+        raise ValueError("alphabet too large to inline")
+    alphabet = sorted(r[0] for r in distinct)
     if len(alphabet) < 2:
         raise ValueError("need at least two distinct characters")
     a = F.lit(alphabet)

@@ -93,8 +93,12 @@ def _models(spark: SparkSession, data_dir: str):
     return prompts, lm, plex
 
 
-def decode(prompts: DataFrame, lm: DataFrame, plex: DataFrame, beam: int, steps: int = MAX_TOKENS, checkpoint_every: int = 5) -> DataFrame:
-    """Keep the ``beam`` best hypotheses per prompt by summed score; finished ones carry over; ties by text descending."""
+def decode(prompts: DataFrame, lm: DataFrame, plex: DataFrame, beam: int, steps: int = MAX_TOKENS, checkpoint_every: int = 1) -> DataFrame:
+    """Keep the ``beam`` best hypotheses per prompt by summed score; finished ones carry over; ties by text descending.
+
+    A step reads the state three times (finished, extended, stuck hypotheses), so the
+    state, at most prompts times ``beam`` rows, is checkpointed after every step.
+    """
     state = _start(prompts)
     per_token = F.col("logp") / F.greatest(F.size("seq") - 1, F.lit(1))
     rank = Window.partitionBy("pair_id").orderBy(F.desc(per_token), F.desc(F.array_join("seq", " ")))
@@ -106,7 +110,7 @@ def decode(prompts: DataFrame, lm: DataFrame, plex: DataFrame, beam: int, steps:
         state = pool.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") <= beam).drop("_r")
         if checkpoint_every and (step + 1) % checkpoint_every == 0:
             state = state.checkpoint()
-            if state.where(~F.col("done")).limit(1).count() == 0:
+            if (step + 1) % 5 == 0 and state.where(~F.col("done")).limit(1).count() == 0:
                 break
     best = Window.partitionBy("pair_id").orderBy(F.desc(per_token), F.desc(F.array_join("seq", " ")))
     return state.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1).drop("_r")
