@@ -2,49 +2,19 @@
 
 Order is data: an order-sensitive step receives an explicit, unique ordering and writes
 it down as a ``pos`` column.  Global positions are computed without a single-partition
-window: rows are cut into buckets of contiguous key ranges, numbered inside each bucket,
-and shifted by the row counts of the earlier buckets (a tiny table of one row per bucket).
+window: rows are range-partitioned by the order, numbered inside each partition, and
+shifted by the row counts of the earlier partitions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import seeded_uniform
-
-
-def _num_buckets(df: DataFrame, num_buckets: int | None) -> int:
-    if num_buckets:
-        return num_buckets
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
-
-
-def _sampled_bounds(df: DataFrame, order_cols: Sequence[str], nb: int, seed: int = 17) -> list:
-    """``nb - 1`` split points of the order tuple, from a bounded sample (like Spark's range partitioner)."""
-    if nb <= 1:
-        return []
-    n = df.count()
-    if n == 0:
-        return []
-    target = min(n, 40 * nb)
-    frac = min(1.0, target / n * 1.5)
-    keys = (
-        df.select(F.struct(*[F.col(c) for c in order_cols]).alias("k"))
-        .sample(False, frac, seed)
-        .orderBy("k")
-        .collect()
-    )
-    if not keys:
-        return []
-    step = len(keys) / nb
-    return [keys[min(len(keys) - 1, int(step * i))][0] for i in range(1, nb)]
-
-
-def _bound_literal(bound, order_cols: Sequence[str]) -> Column:
-    return F.struct(*[F.lit(bound[i]).alias(c) for i, c in enumerate(order_cols)])
+from tessera.session import checkpointed
 
 
 def with_position(
@@ -52,45 +22,36 @@ def with_position(
     order_cols: Sequence[str],
     pos_col: str = "pos",
     group_cols: Sequence[str] = (),
-    bucket: Column | None = None,
-    num_buckets: int | None = None,
-    bound_cols: int | None = None,
     weight: str | None = None,
 ) -> DataFrame:
     """Add ``pos_col``, numbering rows from 0 in ``order_cols`` order within each group.
 
-    ``order_cols`` must be unique within a group.  ``bucket`` may give an integer bucket
-    that grows with the order (for a uniform hash ``u`` use ``floor(u * n)``); otherwise
-    bucket bounds are taken from a bounded sample of the order tuple (or of its first
-    ``bound_cols`` columns, to keep long text out of the bounds).  With ``weight`` the
-    position is the sum of the weights of all earlier rows (a global prefix sum).  Groups should be
-    few (epochs, splits); per-series numbering uses a partitioned window instead.
+    ``order_cols`` must be unique within a group.  With ``weight`` the position is the sum
+    of the weights of all earlier rows (a global prefix sum).  Groups may be as many and as
+    uneven as they like: rows are dealt by ranges of the whole order, so a large group
+    spreads over many partitions.  The numbered rows are checkpointed, which fixes the
+    partitions that the numbers refer to.
     """
-    group_cols = list(group_cols)
-    order_cols = list(order_cols)
-    nb = _num_buckets(df, num_buckets)
-    if bucket is None:
-        bcols = (group_cols + order_cols)[: len(group_cols) + bound_cols] if bound_cols else group_cols + order_cols
-        bounds = _sampled_bounds(df, bcols, nb)
-        if bounds:
-            key = F.struct(*[F.col(c) for c in bcols])
-            cond = [F.when(key >= _bound_literal(b, bcols), 1).otherwise(0) for b in bounds]
-            bucket = sum(cond[1:], cond[0])
-        else:
-            bucket = F.lit(0)
-    b = df.withColumn("_bkt", bucket.cast("int"))
-    w = Window.partitionBy("_bkt", *group_cols).orderBy(*order_cols)
+    keys = [*group_cols, *order_cols]
+    step = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # The id holds the partition in its upper bits and the row's place in it below.
+    placed = checkpointed(placed.withColumn("_at", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_part", F.shiftright("_at", 33))
+    groups = [F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)]
+    sizes = placed.groupBy(F.col("_part").alias("_p"), *groups).agg(F.sum(step).alias("_n"), F.min("_at").alias("_first"))
+    parts = Window.partitionBy(*[f"_g{i}" for i in range(len(groups))]).orderBy("_p")
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(parts.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    inside = F.col("_at") - F.col("_first")
     if weight:
-        before = w.rowsBetween(Window.unboundedPreceding, -1)
-        numbered = b.withColumn("_rn", F.coalesce(F.sum(weight).over(before), F.lit(0)))
-        counts = b.groupBy("_bkt", *group_cols).agg(F.sum(weight).alias("_cnt"))
-    else:
-        numbered = b.withColumn("_rn", F.row_number().over(w) - 1)
-        counts = b.groupBy("_bkt", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
-    cw = Window.partitionBy(*group_cols).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(cw), F.lit(0))).drop("_cnt")
-    out = numbered.join(F.broadcast(offsets), ["_bkt", *group_cols])
-    return out.withColumn(pos_col, (F.col("_off") + F.col("_rn")).cast("long")).drop("_bkt", "_rn", "_off")
+        earlier = Window.partitionBy("_part", *group_cols).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+        placed = placed.withColumn("_in", F.coalesce(F.sum(step).over(earlier), F.lit(0)))
+        inside = F.col("_in")
+    same = F.col("_part") == F.col("_p")
+    for i, c in enumerate(group_cols):
+        same = same & F.col(c).eqNullSafe(F.col(f"_g{i}"))
+    out = placed.join(offsets, same).withColumn(pos_col, (F.col("_off") + inside).cast("long"))
+    return out.select(*[c for c in df.columns if c != pos_col], pos_col)
 
 
 def seeded_order(
@@ -99,26 +60,14 @@ def seeded_order(
     seed: int,
     pos_col: str = "pos",
     group_cols: Sequence[str] = (),
-    num_buckets: int | None = None,
 ) -> DataFrame:
     """A seeded random permutation: ``pos`` from 0 per group, ordered by a hash of (seed, groups, key).
 
     The permutation depends only on the seed, the group values and the key values, so
-    it is the same for every partitioning and run.  Hash buckets are equal-width ranges
-    of the uniform draw, so no sampling pass is needed and buckets are balanced.
+    it is the same for every partitioning and run.
     """
-    nb = _num_buckets(df, num_buckets)
     u = seeded_uniform(seed, *[F.col(c) for c in list(group_cols) + list(key_cols)])
-    d = df.withColumn("_u", u)
-    out = with_position(
-        d,
-        ["_u", *key_cols],
-        pos_col=pos_col,
-        group_cols=group_cols,
-        bucket=F.least(F.floor(F.col("_u") * nb), F.lit(nb - 1)),
-        num_buckets=nb,
-    )
-    return out.drop("_u")
+    return with_position(df.withColumn("_u", u), ["_u", *key_cols], pos_col, group_cols).drop("_u")
 
 
 def shares_split(

@@ -95,7 +95,7 @@ def split_reviews(distinct_rows: DataFrame) -> DataFrame:
     train = sup.where(F.col("split") == "train").select("review_id", "text", "label")
     n = train.count()
     cut = int(math.floor(0.9 * n + 0.5))
-    ranked = with_position(train, ["review_id", "text"], pos_col="_p", bound_cols=1)
+    ranked = with_position(train, ["review_id"], pos_col="_p")
     train_out = ranked.select("review_id", F.when(F.col("_p") < cut, "train90").otherwise("valid10").alias("split"), "text", "label")
     test = sup.where(F.col("split") == "test").select("review_id", F.lit("test").alias("split"), "text", "label")
     return train_out.unionByName(test)

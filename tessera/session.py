@@ -35,6 +35,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return jdir.get() if jdir.isDefined() else root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows, written to the shared checkpoint folder and read from there.
+
+    Later steps start from the written rows, so values that depend on how rows were dealt
+    out stay fixed and a lost executor does not repeat the earlier steps.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark)

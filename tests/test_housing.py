@@ -64,7 +64,7 @@ def test_shard_sizes_and_files(spark, sf001, tmp_path):
 def test_seeded_order_is_partition_independent(spark, sf001):
     train = H.housing_csv_ingest(spark, sf001).select("path", "line_no")
     a = {(r["path"], r["line_no"]): r["pos"] for r in seeded_order(train, ["path", "line_no"], 7).collect()}
-    b = {(r["path"], r["line_no"]): r["pos"] for r in seeded_order(train.repartition(5), ["path", "line_no"], 7, num_buckets=3).collect()}
+    b = {(r["path"], r["line_no"]): r["pos"] for r in seeded_order(train.repartition(5), ["path", "line_no"], 7).collect()}
     assert a == b and sorted(a.values()) == list(range(len(a)))
 
 
