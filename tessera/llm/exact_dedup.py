@@ -13,16 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.marks import ROW_BITS, mark, marked
 from tessera.llm.words import SPACE
 from tessera.session import checkpointed
 
 SENDER_ROWS = 1 << 18  # hashes that one message set covers
 OWNER_HASHES = 1 << 20  # hashes that one owner gets on average
 SPARE_BITS = 8  # hash bits beyond log2(rows): one unique text in 2**8 is sent for nothing
-WORD_BITS = 20  # the broadcast set of suspects has at most 2**20 rows of 64 bits
 
 
 def golomb_encode(values: np.ndarray, k: int) -> bytes:
@@ -97,21 +97,6 @@ def _suspects(low: int):
     return run
 
 
-def _marked(rows: DataFrame, marks: DataFrame, width: int) -> DataFrame:
-    """Rows whose hash falls on a set bit of ``marks``, a broadcast of at most 2**WORD_BITS rows."""
-    word, bit = _place(F.col("hash"), width)
-    hit = rows.withColumn("word", word).join(F.broadcast(marks), "word")
-    return hit.where(F.expr("bits").bitwiseAND(_one_bit(bit)) != 0).drop("word", "bits")
-
-
-def _place(hashed: Column, width: int) -> tuple[Column, Column]:
-    return F.shiftright(hashed, width - WORD_BITS), F.shiftright(hashed, width - WORD_BITS - 6).bitwiseAND(F.lit(63))
-
-
-def _one_bit(bit: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
-
-
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, keep_id, group_size, kept, text_sha256): one row per row of ``docs``.
 
@@ -127,7 +112,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.unhex(F.sha2("spaced", 256)).alias("sha"), F.xxhash64("spaced").alias("full"),
     ).transform(checkpointed)
     rows = digest.count()
-    width = max(WORD_BITS + 6, math.ceil(math.log2(max(rows, 2))) + SPARE_BITS)
+    width = max(ROW_BITS + 6, math.ceil(math.log2(max(rows, 2))) + SPARE_BITS)
     owner_bits = max(0, math.ceil(math.log2(max(rows, 1) / OWNER_HASHES)))
     cut = lambda full: F.shiftrightunsigned(full, 64 - width).alias("hash")
     digest = digest.select("row", "id", "sha", cut(F.col("full")))
@@ -137,13 +122,12 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ).transform(checkpointed)
     answers = messages.groupBy("owner").applyInPandas(_answer, "owner long, sender long, elsewhere binary")
     suspects = messages.join(answers, ["owner", "sender"]).mapInPandas(_suspects(width - owner_bits), "hash long")
-    word, bit = _place(F.col("hash"), width)
-    marks = suspects.groupBy(word.alias("word")).agg(F.bit_or(_one_bit(bit)).alias("bits")).transform(checkpointed)
+    marks = mark(suspects, width)
 
-    compared = _marked(texts.select("spaced", cut(F.xxhash64("spaced"))), marks, width)
+    compared = marked(texts.select("spaced", cut(F.xxhash64("spaced"))), marks, width)
     equal = compared.groupBy("spaced").agg(F.count("*").alias("n")).where("n > 1").select(F.unhex(F.sha2("spaced", 256)).alias("sha"))
     first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("first")
-    groups = _marked(digest, marks, width).groupBy("sha").agg(first, F.count("*").alias("group_size")).join(equal, "sha")
+    groups = marked(digest, marks, width).groupBy("sha").agg(first, F.count("*").alias("group_size")).join(equal, "sha")
     return digest.join(groups, "sha", "left").select(
         F.col("id").alias(id_col),
         F.when(F.col("first").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("keep_id"),

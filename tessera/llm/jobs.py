@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, exact_dedup, language, mixing, simhash
+from tessera.llm import bpe, exact_dedup, language, licenses, line_chunks, markov, mixing, nearest, simhash, urls
 from tessera.session import read_table
 
 
@@ -28,6 +28,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sizes(read_table(spark, data_dir, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector."""
+    return nearest.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licenses.license_notices(read_table(spark, data_dir, "documents"))
+
+
+def sequence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document under a language model that learns from all but fold 0 of 10."""
+    held = _remainder(10) == 0
+    docs = read_table(spark, data_dir, "documents")
+    scores = markov.sequence_scores(docs, ~held)
+    return scores.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document; fold 2 of 4 is never learned from and shows the accuracy."""
     docs = read_table(spark, data_dir, "documents")
@@ -51,6 +69,16 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_copies(read_table(spark, data_dir, "documents"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path and verdict of every page's URL under the library's default rules."""
+    return urls.url_verdicts(read_table(spark, data_dir, "pages"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its fingerprint over three-word shingles and the group of near copies it belongs to."""
     return simhash.near_copies(read_table(spark, data_dir, "documents"), shingle=3, distance=2)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of several lines that an earlier document has too."""
+    return line_chunks.without_repeated_passages(read_table(spark, data_dir, "documents"))
