@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -27,7 +28,7 @@ SHARED = 1 << 12  # groups of all other words
 PRIOR = 0.1  # added to every count
 STRETCH = 128  # words that training reads in one go
 LONG = 1 << 13  # words after which a text is scored in stretches side by side
-TOKENS = 1 << 20  # words held at once
+TOKENS = 1 << 19  # words held at once
 END = b""  # the token after the last word
 
 
@@ -40,11 +41,12 @@ class Model:
     emit: np.ndarray
 
 
-class Groups(dict):
-    """Word to group: a table for frequent words, a hash for the rest."""
-
-    def __missing__(self, word: bytes) -> int:
-        return len(self) + crc32(word) % SHARED
+def group_ids(words: list[bytes], frequent: dict[bytes, int]) -> np.ndarray:
+    """Each word's group: its own for frequent words, one chosen by a hash for the rest."""
+    ids = np.fromiter(map(frequent.get, words, repeat(-1)), np.int32, len(words))
+    for i in np.flatnonzero(ids < 0).tolist():
+        ids[i] = len(frequent) + crc32(words[i]) % SHARED
+    return ids
 
 
 def forward(model: Model, rows: list[np.ndarray], first: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
@@ -59,10 +61,10 @@ def forward(model: Model, rows: list[np.ndarray], first: np.ndarray) -> tuple[np
     for i, row in enumerate(rows):
         table[: len(row), i] = row
     running = np.searchsorted(-lengths, -np.arange(lengths[0]))
-    state, total, steps = first.copy(), np.zeros(len(rows)), []
+    state, total, steps, ones = first.copy(), np.zeros(len(rows)), [], np.ones(first.shape[1], first.dtype)
     for t, n in enumerate(running):
         now = (state[:n] @ model.step if t else state[:n]) * model.emit[table[t, :n]]
-        scale = now.sum(1)
+        scale = now @ ones
         now /= scale[:, None]
         total[:n] += np.log10(scale)
         state[:n] = now
@@ -73,20 +75,21 @@ def forward(model: Model, rows: list[np.ndarray], first: np.ndarray) -> tuple[np
 def expected_counts(model: Model, rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Baum-Welch counts of starts, steps and emissions over some sequences."""
     rows = sorted(rows, key=len, reverse=True)
+    model = Model(*(p.astype(np.float32) for p in (model.start, model.step, model.emit)))
     _, _, ahead, table = forward(model, rows, np.tile(model.start, (len(rows), 1)))
-    steps, emitted = np.zeros_like(model.step), np.zeros_like(model.emit)
-    groups, shares, back = [], [], np.ones((0, len(model.start)))
+    steps, emitted = np.zeros(model.step.shape), np.zeros(model.emit.shape)
+    groups, shares, back, ones = [], [], None, np.ones(len(model.start), np.float32)
     for t in range(len(ahead) - 1, -1, -1):
         n = len(ahead[t])
-        behind = np.ones((n, len(model.start)))
+        behind = np.ones((n, len(ones)), np.float32)
         if t + 1 < len(ahead):
             m = len(ahead[t + 1])
             weighted = model.emit[table[t + 1, :m]] * back
-            weighted /= ((ahead[t][:m] @ model.step) * weighted).sum(1, keepdims=True)
+            weighted /= (((ahead[t][:m] @ model.step) * weighted) @ ones)[:, None]
             steps += model.step * (ahead[t][:m].T @ weighted)
             behind[:m] = weighted @ model.step.T
         share = ahead[t] * behind
-        share /= share.sum(1, keepdims=True)
+        share /= (share @ ones)[:, None]
         groups.append(table[t, :n])
         shares.append(share)
         back = behind
@@ -147,18 +150,30 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"word": list(counts.keys()), "count": list(counts.values())})
 
 
-def _stretches(text: bytes | None, groups: Groups) -> list[np.ndarray]:
-    ids = np.fromiter(map(groups.__getitem__, _tokens(text)), np.int32)
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """The words above a count that fewer than FREQUENT words reach, found from a histogram of 64 * 16 bins."""
+    size = F.floor(F.log2("count") * 16)
+    least, words = None, 0
+    for bin_ in counts.groupBy(size.alias("size")).agg(F.count("*").alias("words")).orderBy(F.desc("size")).collect():
+        words += bin_.words
+        if words >= FREQUENT:
+            break
+        least = bin_["size"]
+    return counts.where(size >= least) if least is not None else counts.limit(0)
+
+
+def _stretches(text: bytes | None, groups: dict[bytes, int]) -> list[np.ndarray]:
+    ids = group_ids(_tokens(text), groups)
     return np.split(ids, range(STRETCH, len(ids), STRETCH))
 
 
-def _train(texts: DataFrame, groups: Groups, common: np.ndarray, passes: int, sample: int) -> Model:
-    """Passes of Baum-Welch over all texts, after first guesses from the ``sample`` texts of smallest hash."""
+def _train(texts: DataFrame, groups: dict[bytes, int], common: np.ndarray, passes: int, share: float) -> Model:
+    """Passes of Baum-Welch over all texts, after first guesses from a ``share`` of the texts of up to 64 KB."""
     context = texts.sparkSession.sparkContext
     shared, random = context.broadcast(groups), np.random.default_rng(0)
     noise = random.gamma(1.0, size=(len(common), STATES)) * common[:, None]
     model = reestimated(np.ones(STATES), np.eye(STATES) * 50 * STATES, noise * 1e6, common)
-    first = texts.where(F.length("text") < 1 << 16).orderBy(F.xxhash64("text"), "text").limit(sample).collect()
+    first = texts.where(F.length("text") < 1 << 16).where(F.rand(0) < share).collect()
     rows = [s for r in first for s in _stretches(r.text, groups)]
     for _ in range(15 if rows else 0):
         model = reestimated(*expected_counts(model, rows), common)
@@ -205,16 +220,17 @@ def sequence_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     one end; a null text has just the end.  ``n_known`` counts tokens seen in training,
     ``base_score`` is the log10 probability under smoothed single-token counts and
     ``score`` that under the hidden Markov model.  Counts of frequent words travel to every
-    task; those of the others, however many there are, are joined.
+    task; those of the others, however many there are, are joined.  About ``sample`` texts
+    give the first guesses of the states; the ``passes`` that follow read the whole corpus.
     """
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     learned = docs.where(training).select(F.col(text_col).cast("binary").alias("text"))
     counts = learned.mapInPandas(_count_words, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count")).transform(checkpointed)
     size = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("all"), F.count("*").alias("words")).first()
     ends = sum(r["count"] for r in counts.where(F.length("word") == 0).collect())
-    top = counts.where(F.length("word") > 0).orderBy(F.desc("count"), "word").limit(FREQUENT - 1).transform(checkpointed)
+    top = _most_frequent(counts.where(F.length("word") > 0)).transform(checkpointed)
     frequent = [(END, ends), *((bytes(r.word), r["count"]) for r in top.collect())]
-    groups = Groups({word: i for i, (word, _) in enumerate(frequent)})
+    groups = {word: i for i, (word, _) in enumerate(frequent)}
     rest = counts.where(F.length("word") > 0).join(F.broadcast(top.select("word")), "word", "left_anti")
     rest = rest.groupBy((F.crc32("word") % SHARED).alias("group")).agg(F.sum("count").alias("all"), F.count("*").alias("words")).collect()
     shared = np.full((SHARED, 2), 0.0)
@@ -222,7 +238,7 @@ def sequence_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", t
         shared[r.group] = r.all, r.words
     weight = np.concatenate([[c + PRIOR for _, c in frequent], shared[:, 0] + PRIOR * (shared[:, 1] + 1)])
     common = weight / weight.sum()
-    model = _train(learned, groups, common, passes, sample)
+    model = _train(learned, groups, common, passes, sample / max(ends, 1))
 
     # A word's log10(count + PRIOR) is known here for frequent words and joined for others; the rest of each formula is not.
     own = np.concatenate([np.log10([c + PRIOR for _, c in frequent]), np.zeros(SHARED)])
@@ -247,7 +263,7 @@ def sequence_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", t
         for batch in batches:
             for row, key, text in zip(batch["row"], batch["id"].astype(object), batch["text"]):
                 words = _tokens(text)
-                ids = np.fromiter(map(groups.__getitem__, words), np.int32)
+                ids = group_ids(words, groups)
                 held.append((row, None if pd.isna(key) else key, ids, Counter(words[i] for i in np.flatnonzero(ids >= len(groups)))))
                 size += len(ids)
                 if size >= TOKENS:
