@@ -246,17 +246,17 @@ def sequence_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     within = np.concatenate([np.zeros(len(frequent)), -np.log10(weight[len(frequent) :])])
     all_tokens = float(np.log10(size.all + PRIOR * (size.words + 1)))
     tools = docs.sparkSession.sparkContext.broadcast((model, groups, own, seen, within))
-    columns = ["row", "id", "word", "times", "n_tokens", "n_known", "base_score", "score"]
+    columns = ["row", "id", "rare", "n_tokens", "n_known", "base_score", "score"]
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, groups, own, seen, within = tools.value
 
         def scored(held: list[tuple]) -> pd.DataFrame:
             totals = log_likelihoods(model, [ids for _, _, ids, _ in held])
-            out = []
-            for (row, key, ids, rare), total in zip(held, totals):
-                out.append((row, key, b" %d" % row, 0, len(ids), int(seen[ids].sum()), own[ids].sum() - all_tokens * len(ids), total + within[ids].sum()))
-                out += [(row, None, word, n, 0, 0, 0.0, 0.0) for word, n in rare.items()]
+            out = [
+                (row, key, rare, len(ids), int(seen[ids].sum()), own[ids].sum() - all_tokens * len(ids), total + within[ids].sum())
+                for (row, key, ids, rare), total in zip(held, totals)
+            ]
             return pd.DataFrame(out, columns=columns)
 
         held, size = [], 0
@@ -264,7 +264,7 @@ def sequence_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", t
             for row, key, text in zip(batch["row"], batch["id"].astype(object), batch["text"]):
                 words = _tokens(text)
                 ids = group_ids(words, groups)
-                held.append((row, None if pd.isna(key) else key, ids, Counter(words[i] for i in np.flatnonzero(ids >= len(groups)))))
+                held.append((row, None if pd.isna(key) else key, ids, [words[i] for i in np.flatnonzero(ids >= len(groups)).tolist()]))
                 size += len(ids)
                 if size >= TOKENS:
                     yield scored(held)
@@ -273,10 +273,15 @@ def sequence_scores(docs: DataFrame, training: Column, id_col: str = "doc_id", t
             yield scored(held)
 
     kind = texts.schema["id"].dataType.simpleString()
-    parts = texts.mapInPandas(score, f"row long, id {kind}, word binary, times long, n_tokens long, n_known long, base_score double, score double")
-    # The row with a text's totals has a word that no text can hold, so it finds no count.
-    joined = parts.join(counts, "word", "left")
-    rare = F.when(F.col("times") > 0, F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + PRIOR)).otherwise(0.0)
-    joined = joined.select("row", "id", "n_tokens", (F.col("n_known") + F.when(F.col("count").isNotNull(), F.col("times")).otherwise(0)).alias("n_known"), (F.col("base_score") + rare).alias("base_score"), (F.col("score") + rare).alias("score"))
-    summed = joined.groupBy("row").agg(F.max("id").alias("id"), *[F.sum(c).alias(c) for c in columns[4:]])
+    parts = texts.mapInPandas(score, f"row long, id {kind}, rare array<binary>, n_tokens long, n_known long, base_score double, score double")
+    # A text's totals go with a word that no text can hold, so they find no count; its rare words follow.
+    totals = F.encode(F.concat(F.lit(" "), F.col("row").cast("string")), "UTF-8")
+    words = parts.select("row", "id", *columns[3:], F.posexplode(F.concat(F.array(totals), "rare")).alias("at", "word"))
+    words = words.select("row", "at", "word", *[F.when(F.col("at") == 0, F.col(c)).alias(c) for c in ["id", *columns[3:]]])
+    joined = words.join(counts, "word", "left")
+    rare = F.sum(F.when(F.col("at") > 0, F.log10(F.coalesce("count", F.lit(0)) + PRIOR)).otherwise(0.0))
+    summed = joined.groupBy("row").agg(
+        F.max("id").alias("id"), F.sum("n_tokens").alias("n_tokens"), (F.sum("n_known") + F.count("count")).alias("n_known"),
+        (F.sum("base_score") + rare).alias("base_score"), (F.sum("score") + rare).alias("score"),
+    )
     return summed.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(size.all).cast("long").alias("train_tokens"), "base_score", "score")
