@@ -92,7 +92,8 @@ def mixed_pieces(docs: DataFrame, id_col: str, text_col: str, source_col: str, w
         F.floor(seeded_uniform(seed, F.lit("shard"), "source", "slot") * shards).alias("shard"),
     )
     named = lambda rows: rows.withColumn("named", F.coalesce("source", F.lit(""))).withColumn("unnamed", F.col("source").isNull()).drop("source")
-    return sized, named(held).join(named(slots), ["unnamed", "named", "block"]).select("row", "id", "shard", "slot", "pass", "start", "words")
+    # Counted up from a few rows, the slots look small to the planner; they are as many as the mix has blocks.
+    return sized, named(held).join(named(slots).hint("merge"), ["unnamed", "named", "block"]).select("row", "id", "shard", "slot", "pass", "start", "words")
 
 
 def mix_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: Sequence[float] = (5, 2, 1), total: float = 1.5, most: int = 2) -> DataFrame:
