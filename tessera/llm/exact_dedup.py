@@ -127,7 +127,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     compared = marked(texts.select("spaced", cut(F.xxhash64("spaced"))), marks, width)
     equal = compared.groupBy("spaced").agg(F.count("*").alias("n")).where("n > 1").select(F.unhex(F.sha2("spaced", 256)).alias("sha"))
     first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("first")
-    groups = marked(digest, marks, width).groupBy("sha").agg(first, F.count("*").alias("group_size")).join(equal, "sha")
+    groups = marked(digest, marks, width).groupBy("sha").agg(first, F.count("*").alias("group_size")).join(equal, "sha").transform(checkpointed)
     return digest.join(groups, "sha", "left").select(
         F.col("id").alias(id_col),
         F.when(F.col("first").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("keep_id"),
