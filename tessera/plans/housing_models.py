@@ -66,7 +66,7 @@ def housing_nonlinear_fit(spark: SparkSession, data_dir: str, seed: int = 42) ->
     trees over the deep inputs (features 2-7) that learn what the linear part misses.
 
     Both parts are fitted on train rows; the trees stop early on the valid rows, and the
-    share of the tree output that is added (0 to 1) is chosen on the valid rows too, so
+    share of the tree output that is added (a tenth to all) is chosen on the valid rows too, so
     the deep part is only trusted as far as it lowers the validation error.
     """
     parsed = housing_csv_ingest(spark, data_dir).cache()
@@ -82,7 +82,7 @@ def housing_nonlinear_fit(spark: SparkSession, data_dir: str, seed: int = 42) ->
                        seed=seed, validationIndicatorCol="is_valid", validationTol=0.001)
     model = gbt.fit(fit_rows)
     scored = model.transform(x)
-    grid = [i / 10 for i in range(11)]
+    grid = [i / 10 for i in range(1, 11)]
     valid = scored.where(F.col("split") == "valid")
     errs = valid.agg(*[F.avg((F.col("resid") - F.lit(a) * F.col("prediction")) ** 2).alias(f"a{i}") for i, a in enumerate(grid)]).first()
     share = min(grid, key=lambda a: (errs[f"a{grid.index(a)}"] if errs[f"a{grid.index(a)}"] is not None else float("inf"), a))

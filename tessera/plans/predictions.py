@@ -27,11 +27,14 @@ def _counted(df: DataFrame, task: str | None = None, draw0: bool = True) -> Data
 
 
 def regression_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MAE, MSE, RMSE and MAPE (a fraction, zero targets skipped) per regression model."""
-    d = _counted(distinct_predictions(spark, data_dir), "regression")
-    e = F.col("y_true") - F.col("y_pred")
+    """MAE, MSE, RMSE and MAPE (a fraction, zero targets skipped) per regression model.
+
+    A model without a usable prediction has ``n`` 0 and null errors.
+    """
+    d = distinct_predictions(spark, data_dir).where((F.col("task") == "regression") & (F.col("draw") == 0))
+    e = F.when(M.usable("y_pred"), F.col("y_true") - F.col("y_pred"))
     out = d.groupBy("model_id").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(e).alias("n"),
         F.avg(F.abs(e)).alias("mae"),
         F.avg(e * e).alias("mse"),
         F.avg(F.when(F.col("y_true") != 0, F.abs(e / F.col("y_true")))).alias("mape"),
@@ -43,10 +46,10 @@ _DISTINCT = "(SELECT DISTINCT * FROM predictions)"
 _REG_ROWS = f"(SELECT * FROM {_DISTINCT} WHERE task = 'regression' AND draw = 0 AND y_pred IS NOT NULL AND NOT isnan(y_pred))"
 
 REGRESSION_ERRORS_SQL = f"""
-SELECT model_id, count(*) AS n, avg(abs(y_true - y_pred)) AS mae, avg((y_true - y_pred) * (y_true - y_pred)) AS mse,
-  sqrt(avg((y_true - y_pred) * (y_true - y_pred))) AS rmse,
-  avg(CASE WHEN y_true <> 0 THEN abs((y_true - y_pred) / y_true) END) AS mape
-FROM {_REG_ROWS} GROUP BY model_id
+SELECT model_id, count(e) AS n, avg(abs(e)) AS mae, avg(e * e) AS mse, sqrt(avg(e * e)) AS rmse,
+  avg(CASE WHEN y_true <> 0 THEN abs(e / y_true) END) AS mape
+FROM (SELECT *, CASE WHEN NOT isnan(y_pred) THEN y_true - y_pred END AS e FROM {_DISTINCT} WHERE task = 'regression' AND draw = 0)
+GROUP BY model_id
 """
 
 

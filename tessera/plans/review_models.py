@@ -63,11 +63,15 @@ def _dense_udf(width: int):
 
 
 def sparse_to_dense(spark: SparkSession, data_dir: str, width: int = VOCAB_SIZE) -> DataFrame:
-    """Each review's weights as a dense vector over the capped vocabulary, and its sorted token ids."""
+    """Each review's weights as a dense vector over the capped vocabulary, and its sorted token ids.
+
+    A review with only uncommon words has a vector of zeros and no ids.
+    """
     cells = _cells(spark, data_dir)
     vocab = review_vocabulary(spark, data_dir).select("token", "token_id")
-    j = cells.join(vocab, "token")
-    g = j.groupBy("review_id").agg(F.array_sort(F.collect_list(F.struct("token_id", "weight"))).alias("_e"))
+    j = cells.join(vocab, "token", "left")
+    kept = F.when(F.col("token_id").isNotNull(), F.struct("token_id", "weight"))
+    g = j.groupBy("review_id").agg(F.array_sort(F.collect_list(kept)).alias("_e"))
     g = g.select("review_id", F.transform("_e", lambda e: e["token_id"]).alias("_i"), F.transform("_e", lambda e: e["weight"]).alias("_w"))
     return g.select("review_id", _dense_udf(width)("_i", "_w").alias("dense"), F.array_sort(F.array_distinct("_i")).alias("ids"))
 

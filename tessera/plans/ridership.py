@@ -401,9 +401,10 @@ SELECT route, split, start_date, vals[1:56] AS inputs, vals[57] AS target FROM f
 """)
 
 
-def _multi_frames(split_days: DataFrame, length: int, horizon: int) -> DataFrame:
+def _multi_frames(split_days: DataFrame, length: int, horizon: int, bus_days: int) -> DataFrame:
+    """Frames of ``length + horizon`` days with all rail values and those of bus on the first ``bus_days``."""
     full = Window.partitionBy("route", "split").orderBy(DATE).rowsBetween(0, length + horizon - 1)
-    head = Window.partitionBy("route", "split").orderBy(DATE).rowsBetween(0, length - 1)
+    head = Window.partitionBy("route", "split").orderBy(DATE).rowsBetween(0, bus_days - 1)
     vals = F.collect_list(F.struct(F.col("bus_m").alias("b"), F.col("rail_m").alias("r"))).over(full)
     return split_days.select(
         "route", "split", F.col(DATE).alias("start_date"),
@@ -412,13 +413,13 @@ def _multi_frames(split_days: DataFrame, length: int, horizon: int) -> DataFrame
         F.count("bus_m").over(head).alias("_buses"),
         vals.alias("_vals"),
     ).where(
-        (F.col("_rows") == length + horizon) & (F.col("_rails") == length + horizon) & (F.col("_buses") == length)
+        (F.col("_rows") == length + horizon) & (F.col("_rails") == length + horizon) & (F.col("_buses") == bus_days)
     )
 
 
 def multi_step_window_rows(split_days: DataFrame, length: int = WINDOW_LENGTH, horizon: int = HORIZON) -> DataFrame:
     """Windows of [bus_m, rail_m] for ``length`` days and the next ``horizon`` days of rail as targets."""
-    f = _multi_frames(split_days, length, horizon)
+    f = _multi_frames(split_days, length, horizon, length)
     return f.select(
         "route", "split", "start_date",
         F.transform(F.slice("_vals", 1, length), lambda s: F.array(s["b"], s["r"])).alias("inputs"),
@@ -433,7 +434,7 @@ def multi_step_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seq2seq_window_rows(split_days: DataFrame, length: int = WINDOW_LENGTH, horizon: int = HORIZON) -> DataFrame:
     """Sequence-to-sequence samples: input day j carries rail of days j+1..j+horizon as its targets."""
-    f = _multi_frames(split_days, length, horizon)
+    f = _multi_frames(split_days, length, horizon, length + horizon)
     rails = F.transform("_vals", lambda s: s["r"])
     return f.select(
         "route", "split", "start_date",

@@ -55,11 +55,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def stream_prediction_metrics(spark: SparkSession, source: str, table: str, checkpoint: str, schema) -> DataFrame:
     """Per (model, epoch) running count, binary precision and Huber loss over a stream of predictions.
 
-    Re-delivered rows are identical, so they share ``arrived_at``; deduplication keys on
-    the whole row within an event-time watermark on ``arrived_at``, keeping state bounded.
+    A row counts once however late it or its copy arrives: the state holds every ``pred_id``
+    seen, one number per prediction.
     """
-    s = _source(spark, source, schema).withColumn("_at", F.col("arrived_at").cast("timestamp"))
-    s = s.withWatermark("_at", "1 day").dropDuplicates([c for c in schema.fieldNames()] + ["_at"])
+    s = _source(spark, source, schema).dropDuplicates(["pred_id"])
     s = s.where((F.col("draw") == 0) & M.usable("y_pred"))
     e = F.col("y_true") - F.col("y_pred")
     tp, fp = M.precision_parts(F.col("y_true"), F.col("y_pred"))
