@@ -63,9 +63,10 @@ class LanguageModel:
 def labelled_sample(docs: DataFrame, id_col: str, text_col: str, lang_col: str, per_language: int) -> DataFrame:
     """(lang, text) of up to ``per_language`` whole documents of each language, drawn by a hash of the id."""
     narrow = docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-    # Twice the number asked for is let through by the hash, so no task ranks all ids of a large language.
+    # About twice the number asked for passes the hash, so no task ranks all ids of a large language.
+    # The sizes are a row per language, as few as the model has columns.
     sizes = narrow.groupBy("lang").agg(F.count("*").alias("n"))
-    narrow = narrow.join(sizes, "lang").where(seeded_uniform(0, "id") * F.col("n") < 2 * per_language + 100)
+    narrow = narrow.join(F.broadcast(sizes), "lang").where(seeded_uniform(0, "id") * F.col("n") < 2 * per_language + 100)
     order = Window.partitionBy("lang").orderBy(seeded_uniform(0, "id"), "id")
     drawn = narrow.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("id", "lang")
     texts = docs.where(F.col(text_col).rlike(r"\p{L}")).select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
