@@ -1,12 +1,13 @@
 """Vocabularies, token ids, TF-IDF and vector pooling over text columns.
 
-Vocabularies are DataFrames.  A capped vocabulary (at most ``cap`` entries, 1000 by
-default) is also shipped inside the plan as a literal map, which is a broadcast of a
-size bounded by the cap; uncapped tables (IDF, word vectors) are joined instead.
+Vocabularies are DataFrames.  One built with a cap is also sent to tasks as a dictionary, as
+large as its cap, so encoding a text needs no shuffle; uncapped tables (IDF, word vectors)
+are joined instead.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +16,6 @@ from pyspark.sql import functions as F
 from tessera.functions.text import standardize_tokens
 
 PAD, UNK = "", "[UNK]"
-# Largest vocabulary that may be inlined into a plan as a literal map.
-MAX_INLINE_VOCAB = 100_000
 
 
 def token_counts(texts: DataFrame, text_col: str) -> DataFrame:
@@ -40,34 +39,24 @@ def build_vocabulary(texts: DataFrame, text_col: str, cap: int = 1000, reserved:
     return head.unionByName(ranked)
 
 
-def vocabulary_map(vocab: DataFrame, key: str = "token", value: str = "token_id") -> Column:
-    """The vocabulary as a literal map column (size bounded by :data:`MAX_INLINE_VOCAB`)."""
-    rows = vocab.select(key, value).limit(MAX_INLINE_VOCAB + 1).collect()
-    if len(rows) > MAX_INLINE_VOCAB:
-        raise ValueError("vocabulary too large to inline; join it instead")
-    return F.map_from_arrays(F.lit([r[0] for r in rows]), F.lit([r[1] for r in rows]))
+def vocabulary_map(vocab: DataFrame, key: str = "token", value: str = "token_id") -> dict:
+    """A capped vocabulary as a dictionary."""
+    return {row[key]: row[value] for row in vocab.select(key, value).collect()}
 
 
-def encode_tokens(tokens: Column, vocab_map: Column, unknown_id: int = 1) -> Column:
-    """Token list to id list; tokens outside the vocabulary map to ``unknown_id``."""
-    return F.transform(tokens, lambda t: F.coalesce(F.try_element_at(vocab_map, t), F.lit(unknown_id)))
+def look_up(items: Column, table: dict, unknown: int | str | None, kind: str = "int") -> Column:
+    """Each item of a list by ``table``, or ``unknown``, as a list of ``kind``; a NULL list stays NULL."""
 
+    @F.pandas_udf(f"array<{kind}>")
+    def found(lists: pd.Series) -> pd.Series:
+        return lists.map(lambda values: None if values is None else [table.get(v, unknown) for v in values])
 
-def encode_rows(rows: DataFrame, key_cols: list[str], tokens: Column, vocab: DataFrame, unknown_id: int = 1, cap: int | None = None) -> DataFrame:
-    """(key_cols..., ids): token lists encoded by a join with the vocabulary, order kept.
+    return found(items)
 
-    Tokens are exploded with their position, joined to ``vocab(token, token_id)`` and
-    regrouped per row; the regroup's map-side partial aggregate leaves about one row per
-    input row for the shuffle.  The vocabulary is broadcast only when ``cap`` bounds it.
-    """
-    ex = rows.select(*key_cols, F.posexplode_outer(tokens).alias("_pos", "token"))
-    v = vocab.select("token", "token_id")
-    if cap is not None and cap <= MAX_INLINE_VOCAB:
-        v = F.broadcast(v)
-    j = ex.join(v, "token", "left")
-    item = F.when(F.col("_pos").isNotNull(), F.struct("_pos", F.coalesce("token_id", F.lit(unknown_id)).alias("id")))
-    g = j.groupBy(*key_cols).agg(F.array_sort(F.collect_list(item)).alias("_e"))
-    return g.select(*key_cols, F.transform("_e", lambda s: s["id"]).alias("ids"))
+
+def encode_tokens(tokens: Column, ids: dict[str, int], unknown_id: int = 1) -> Column:
+    """Token list to id list; tokens outside the vocabulary map to ``unknown_id``, a NULL list to an empty one."""
+    return look_up(F.coalesce(tokens, F.array().cast("array<string>")), ids, unknown_id)
 
 
 def pad_or_cut(ids: Column, length: int, pad: int = 0) -> Column:

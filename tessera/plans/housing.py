@@ -6,15 +6,14 @@ Input table ``housing_lines(path, line_no, line)`` holds the raw lines of CSV sh
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import seeded_uniform
 from tessera.operators import encoders as E
 from tessera.operators.ordering import seeded_order, shares_split, with_position
-from tessera.session import read_table
+from tessera.session import checkpointed, read_table, scratch_path
+from tessera.tables import stored, write_version
 
 HEADER = "MedInc,HouseAge,AveRooms,AveBedrms,Population,AveOccup,Latitude,Longitude,MedianHouseValue"
 N_FEATURES = 8
@@ -57,10 +56,14 @@ def housing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.where(F.col("reason").isNotNull()).select("path", "line_no", "reason")
 
 
-def write_parsed(parsed: DataFrame, quarantine: DataFrame, path: str) -> None:
-    """Write parsed rows partitioned by split and the quarantine; each write commits as a whole."""
-    parsed.write.mode("overwrite").partitionBy("split").parquet(os.path.join(path, "parsed"))
-    quarantine.write.mode("overwrite").parquet(os.path.join(path, "quarantine"))
+def load_housing(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the tables ``parsed``, partitioned by split, and ``quarantine`` at ``folder``; returns the parsed rows.
+
+    By default ``folder`` is a new one in the shared folder.
+    """
+    folder = folder or scratch_path(spark, "housing")
+    write_version(housing_quarantine(spark, data_dir), f"{folder}/quarantine")
+    return stored(housing_csv_ingest(spark, data_dir), f"{folder}/parsed", "split")
 
 
 _PARSE_SQL = """
@@ -102,17 +105,22 @@ def shard_assignment(parsed: DataFrame, shards: dict[str, int] = SHARDS) -> Data
                     F.col("path").alias("src_path"), F.col("line_no").alias("src_line_no"), "features", "y")
 
 
-def housing_shard_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each parsed row goes when splits are written as 20 / 10 / 10 numbered CSV shards."""
-    return shard_assignment(_parsed(spark, data_dir)).drop("features", "y")
+def housing_shard_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the splits as 20 / 10 / 10 numbered CSV shards and return where each parsed row went.
+
+    ``folder`` must not exist yet; by default it is a new one in the shared folder.
+    """
+    assigned = checkpointed(shard_assignment(_parsed(spark, data_dir)))
+    write_csv_shards(assigned, folder or scratch_path(spark, "housing-shards"))
+    return assigned.drop("features", "y")
 
 
 def write_csv_shards(assigned: DataFrame, out_dir: str) -> list[str]:
-    """Write ``my_{split}_{NN}.csv`` files with the header, rows in shard order, replacing ``out_dir`` as a whole.
+    """Write ``my_{split}_{NN}.csv`` files with the header, rows in shard order, to the new folder ``out_dir``.
 
     Each shard is written by one task (hash partitioned by file name, sorted by line);
-    Spark's overwrite replaces the folder, then each part file is renamed to its shard
-    name and the partition folder this write created is removed.
+    then each part file is renamed to its shard name and the partition folder that this
+    write created is removed.
     """
     spark = assigned.sparkSession
     name = F.format_string("my_%s_%02d", F.col("split"), F.col("shard"))
@@ -120,7 +128,7 @@ def write_csv_shards(assigned: DataFrame, out_dir: str) -> list[str]:
     rows = assigned.select(name.alias("file"), "line_no", *cols, F.col("y").cast("string").alias("MedianHouseValue"))
     (
         rows.repartition("file").sortWithinPartitions("file", "line_no").drop("line_no")
-        .write.mode("overwrite").partitionBy("file").option("header", True).csv(out_dir)
+        .write.partitionBy("file").option("header", True).csv(out_dir)
     )
     jvm = spark._jvm
     root = jvm.org.apache.hadoop.fs.Path(out_dir)
@@ -169,9 +177,12 @@ def fit_feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.fit_moments(_train(spark, data_dir), "features")
 
 
-def housing_training_feed(spark: SparkSession, data_dir: str, seed: int = SEED, batch_size: int = 32) -> DataFrame:
-    """Standardized train rows in one seeded order, numbered and cut into batches of ``batch_size``."""
-    means, stds = E.moments_lists(fit_feature_moments(spark, data_dir))
+def housing_training_feed(spark: SparkSession, data_dir: str, seed: int = SEED, batch_size: int = 32, folder: str | None = None) -> DataFrame:
+    """Standardized train rows in one seeded order, numbered and cut into batches of ``batch_size``.
+
+    The moments are saved as a table at ``folder`` for later scoring (by default a new one in the shared folder).
+    """
+    means, stds = E.moments_lists(stored(fit_feature_moments(spark, data_dir), folder or scratch_path(spark, "housing-moments")))
     train = _train(spark, data_dir).select("path", "line_no", E.standardize_array("features", means, stds).alias("x"), "y")
     ordered = seeded_order(train, ["path", "line_no"], seed)
     return ordered.select((F.col("pos") / batch_size).cast("long").alias("batch_id"), "pos", "path", "line_no", "x", "y")

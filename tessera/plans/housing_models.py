@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.models.linear import LinearModel, fit_linear
+from tessera.models.linear import LinearModel, fit_huber, fit_linear
+from tessera.operators.metrics import huber
 from tessera.plans.housing import housing_csv_ingest
 from tessera.session import scratch_path
 
@@ -26,10 +29,14 @@ def fit_housing_linear(parsed: DataFrame) -> LinearModel:
     return fit_linear(parsed.where(F.col("split") == "train"), "features", "y")
 
 
-def housing_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linear model error per split, against predicting the train mean of y."""
+def housing_linear_fit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Linear model error per split, against predicting the train mean of y.
+
+    The model is saved at ``folder`` (by default a new one in the shared folder).
+    """
     parsed = housing_csv_ingest(spark, data_dir).cache()
     model = fit_housing_linear(parsed)
+    model.save(spark, folder or scratch_path(spark, "housing-linear"))
     ybar = parsed.where(F.col("split") == "train").agg(F.avg("y")).first()[0]
     scored = parsed.select("split", "y", model.predict("features").alias("p"))
     err = F.col("y") - F.col("p")
@@ -39,6 +46,46 @@ def housing_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def housing_huber_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean Huber loss per split of the linear model that minimizes it on train rows, and of the least-squares model.
+
+    Outliers sway the first less, so a gap between the two shows how much they matter.
+    """
+    parsed = housing_csv_ingest(spark, data_dir).cache()
+    squares = fit_housing_linear(parsed)
+    robust = fit_huber(parsed.where(F.col("split") == "train"), "features", "y", squares)
+    loss = lambda model: F.avg(huber(F.col("y") - model.predict("features"), 1.0))
+    return parsed.groupBy("split").agg(F.count("*").alias("n_rows"), loss(robust).alias("huber"), loss(squares).alias("linear_huber"))
+
+
+def housing_area_fit(spark: SparkSession, data_dir: str, penalty: float = 0.01) -> DataFrame:
+    """Error per split of a linear model that also knows each row's area, a one-degree square, against the numeric model.
+
+    Areas are indicators learned on train rows; rows of other areas (``n_unseen``) have none set.
+    Squared coefficients cost ``penalty``, so that areas of few rows stay near zero.
+    """
+    parsed = housing_csv_ingest(spark, data_dir)
+    numeric = fit_housing_linear(parsed)
+    degree = lambda i: F.floor(F.col("features")[i]).cast("string")
+    rows = parsed.select(
+        "split", "y", array_to_vector(numeric.standardized("features")).alias("numbers"),
+        F.concat_ws(":", degree(6), degree(7)).alias("area"), numeric.predict("features").alias("p_numeric"),
+    ).cache()
+    # The fit measures its penalty in deviations of y.
+    deviation = rows.where(F.col("split") == "train").agg(F.stddev_samp("y")).first()[0]
+    model = Pipeline(stages=[
+        StringIndexer(inputCol="area", outputCol="area_index", handleInvalid="keep"),  # unseen areas share a last index,
+        OneHotEncoder(inputCol="area_index", outputCol="area_flags"),  # for which no indicator is kept
+        VectorAssembler(inputCols=["numbers", "area_flags"], outputCol="x"),
+        LinearRegression(featuresCol="x", labelCol="y", regParam=penalty * deviation, standardization=False, solver="l-bfgs", tol=1e-12, maxIter=1000),
+    ]).fit(rows.where(F.col("split") == "train"))
+    unseen = F.col("area_index") == len(model.stages[0].labels)
+    square = lambda predicted: F.avg((F.col("y") - F.col(predicted)) ** 2)
+    return model.transform(rows).groupBy("split").agg(
+        F.count("*").alias("n_rows"), F.count_if(unseen).alias("n_unseen"), square("prediction").alias("mse"), square("p_numeric").alias("linear_mse")
+    )
+
+
 def save_housing_linear(spark: SparkSession, data_dir: str, path: str) -> LinearModel:
     """Fit the linear model and persist its moments and coefficients under ``path``."""
     model = fit_housing_linear(housing_csv_ingest(spark, data_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import types as Ty
 from tessera.functions.text import standardize_tokens
 from tessera.plans.reviews import VOCAB_SIZE, review_split_load, review_tfidf, review_vocabulary
 from tessera.session import scratch_path
+from tessera.tables import write_version
 
 DENSE_COLS = 4
 
@@ -76,9 +77,12 @@ def sparse_to_dense(spark: SparkSession, data_dir: str, width: int = VOCAB_SIZE)
     return g.select("review_id", _dense_udf(width)("_i", "_w").alias("dense"), F.array_sort(F.array_distinct("_i")).alias("ids"))
 
 
-def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_classifier(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Hashed term counts with IDF and logistic regression, or multinomial naive Bayes; the candidate with the
-    best valid10 accuracy is kept (all fitted on train90 only).  Accuracy per split."""
+    best valid10 accuracy is kept (all fitted on train90 only).  Accuracy per split.
+
+    The new folder ``folder``, by default one in the shared folder, gets the model and the table ``test_predictions``.
+    """
     rows = review_split_load(spark, data_dir).withColumn("tokens", F.coalesce(standardize_tokens(F.col("text")), F.array().cast("array<string>")))
     rows = rows.withColumn("label_d", F.col("label").cast("double")).cache()
     train, valid = rows.where(F.col("split") == "train90"), rows.where(F.col("split") == "valid10")
@@ -98,8 +102,10 @@ def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         if best is None or acc > best[0]:
             best = (acc, m)
     model = best[1]
-    model.write().overwrite().save(scratch_path(spark, "sentiment-model"))
+    folder = folder or scratch_path(spark, "sentiment")
+    model.save(f"{folder}/model")
     pred = model.transform(rows)
+    write_version(pred.where(F.col("split") == "test").select("review_id", "label", F.col("prediction").cast("int")), f"{folder}/test_predictions")
     majority = train.groupBy("label").count().orderBy(F.desc("count"), F.asc("label")).first()["label"]
     return pred.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_rows"),

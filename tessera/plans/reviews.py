@@ -11,14 +11,15 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import codepoints, from_codepoints, standardize_tokens, strip_whitespace
 from tessera.operators import text as T
 from tessera.operators.dedup import latest_per_key
 from tessera.operators.ordering import with_position
-from tessera.session import read_table
+from tessera.session import read_table, scratch_path
+from tessera.tables import read_newest, stored, write_version
 
 VOCAB_SIZE = 1000
 GOOD_SPLITS = ("train", "test", "unsup")
@@ -47,15 +48,13 @@ def ingest_reviews(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = good.withColumn(
         "text_clean", F.replace(strip_whitespace(F.col("text")), F.lit("<br />"), F.lit(" "))
     )
-    cols = ["review_id", "film_id", "split", "label", "rating", "text_clean", "submitted_at", "ingested_at", "text"]
-    best = latest_per_key(good.select(*cols), ["review_id"], [F.col("ingested_at"), F.col("text")])
-    clean = best.select("review_id", "film_id", "split", "label", "rating", "text_clean", "submitted_at")
-    return clean, bad
+    good = good.select("review_id", "film_id", "split", "label", "rating", "text_clean", "submitted_at", "ingested_at", "text")
+    return latest_per_key(good, ["review_id"], [F.col("ingested_at"), F.col("text")]).drop("text"), bad
 
 
 def review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean review table: one row per review_id that has a good row."""
-    return ingest_reviews(read_table(spark, data_dir, "reviews"))[0]
+    return ingest_reviews(read_table(spark, data_dir, "reviews"))[0].drop("ingested_at")
 
 
 def review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,17 +62,20 @@ def review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_reviews(read_table(spark, data_dir, "reviews"))[1]
 
 
-def upsert_reviews(current: DataFrame, incoming_raw: DataFrame) -> DataFrame:
-    """Merge a later load into a clean table by review_id: incoming good rows replace older ones."""
-    new, _ = ingest_reviews(incoming_raw)
-    kept = current.join(new.select("review_id"), "review_id", "left_anti")
-    return kept.unionByName(new)
+def load_reviews(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge a load of reviews into the review table at ``folder`` and return the whole table.
 
-
-def write_reviews(clean: DataFrame, quarantine: DataFrame, path: str) -> None:
-    """Write the clean table partitioned by split, and the quarantine beside it."""
-    clean.write.mode("overwrite").partitionBy("split").parquet(f"{path}/reviews")
-    quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
+    Of stored and loaded rows of a review the latest ingested wins, whichever load comes
+    first; loading the same rows again changes nothing.  ``folder`` gets the tables
+    ``reviews``, partitioned by split, and ``quarantine``, the load's bad rows with their
+    reason.  By default it is a new folder in the shared one.
+    """
+    folder = folder or scratch_path(spark, "reviews")
+    clean, bad = ingest_reviews(read_table(spark, data_dir, "reviews"))
+    write_version(bad, f"{folder}/quarantine")
+    both = read_newest(spark, f"{folder}/reviews", clean.schema).unionByName(clean)
+    merged = latest_per_key(both, ["review_id"], [F.col("ingested_at"), F.col("text_clean")])
+    return stored(merged, f"{folder}/reviews", "split").drop("ingested_at")
 
 
 REVIEW_INGEST_SQL = """
@@ -95,8 +97,10 @@ def split_reviews(distinct_rows: DataFrame) -> DataFrame:
     train = sup.where(F.col("split") == "train").select("review_id", "text", "label")
     n = train.count()
     cut = int(math.floor(0.9 * n + 0.5))
-    ranked = with_position(train, ["review_id"], pos_col="_p")
-    train_out = ranked.select("review_id", F.when(F.col("_p") < cut, "train90").otherwise("valid10").alias("split"), "text", "label")
+    # Only ids are put in order; the texts are then compared with the first valid id.
+    first = with_position(train.select("review_id"), ["review_id"], pos_col="_p").where(F.col("_p") == cut).first()
+    part = F.lit("train90") if first is None else F.when(F.col("review_id") < first.review_id, "train90").otherwise("valid10")
+    train_out = train.select("review_id", part.alias("split"), "text", "label")
     test = sup.where(F.col("split") == "test").select("review_id", F.lit("test").alias("split"), "text", "label")
     return train_out.unionByName(test)
 
@@ -126,6 +130,11 @@ def review_vocabulary(spark: SparkSession, data_dir: str, cap: int = VOCAB_SIZE)
     return T.build_vocabulary(_train90(spark, data_dir), "text", cap)
 
 
+def fit_review_vocabulary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The review vocabulary, saved as a table at ``folder`` (by default a new one in the shared folder)."""
+    return stored(review_vocabulary(spark, data_dir), folder or scratch_path(spark, "review-vocabulary"))
+
+
 _STD = "list_filter(string_split_regex(regexp_replace(translate({c}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[!-/:-@\\[-`{{-~]', '', 'g'), '\\s+'), lambda x: x <> '')"
 
 REVIEW_VOCABULARY_SQL = f"""
@@ -140,9 +149,9 @@ UNION ALL SELECT CAST(token_id AS INTEGER), token, count FROM top WHERE token_id
 
 def token_id_rows(spark: SparkSession, data_dir: str, length: int | None = None) -> DataFrame:
     """Every distinct review row as vocabulary ids, with its row key ``_row``."""
-    vocab = review_vocabulary(spark, data_dir)
+    vocab = T.vocabulary_map(review_vocabulary(spark, data_dir))
     rows = T.row_key(distinct_reviews(spark, data_dir))
-    out = T.encode_rows(rows, ["_row", "review_id", "split"], standardize_tokens(F.col("text")), vocab, cap=VOCAB_SIZE)
+    out = rows.select("_row", "review_id", "split", T.encode_tokens(standardize_tokens(F.col("text")), vocab).alias("ids"))
     out = out.withColumn("n_tokens", F.size("ids"))
     if length is not None:
         out = out.withColumn("ids", T.pad_or_cut(F.col("ids"), length))
@@ -158,7 +167,7 @@ def decode_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Id lists back to text: padding dropped, unknown shown as '[UNK]', tokens joined by one space."""
     ids = review_token_ids(spark, data_dir)
     rev = T.vocabulary_map(review_vocabulary(spark, data_dir), key="token_id", value="token")
-    words = F.transform(F.filter("ids", lambda i: i != 0), lambda i: F.try_element_at(rev, i))
+    words = T.look_up(F.filter("ids", lambda i: i != 0), rev, None, "string")
     return ids.select("review_id", F.array_join(words, " ").alias("decoded"))
 
 
@@ -269,6 +278,19 @@ def embedding_lookup(spark: SparkSession, data_dir: str, length: int = 20) -> Da
     return ids.join(vecs, "_row").select("review_id", "vectors")
 
 
+def positional_encoding(spark: SparkSession, data_dir: str, width: int = 8) -> DataFrame:
+    """Each review's token vectors plus sine and cosine values of their position, which tell a model the token order.
+
+    Slots 2i and 2i + 1 turn with wavelength 2 pi 10000^(2i / width).  Null vectors stay null.
+    """
+    def value(position: Column, slot: Column) -> Column:
+        angle = position / F.pow(F.lit(10000.0), (slot - slot % 2) / F.lit(width))
+        return F.when(slot % 2 == 0, F.sin(angle)).otherwise(F.cos(angle))
+
+    encoded = F.transform("vectors", lambda vector, p: F.transform(vector, lambda x, slot: x + value(p, slot)))
+    return embedding_lookup(spark, data_dir).select("review_id", encoded.alias("encoded"))
+
+
 def word_vector_table(vocab: DataFrame, width: int = 50) -> DataFrame:
     """Fixed word vectors for the vocabulary tokens: vec[j] = cos(0.1 * (token_id + 1) * (j + 1))."""
     return vocab.where(F.col("token_id") >= 2).select(
@@ -336,15 +358,32 @@ def film_index(train_rows: DataFrame) -> DataFrame:
     counts = train_rows.groupBy("film_id").agg(F.count(F.lit(1)).alias("n"))
     counts = counts.withColumn("_neg_n", -F.col("n")).withColumn("_neg_id", -F.col("film_id"))
     ranked = with_position(counts, ["_neg_n", "_neg_id"], pos_col="_p")
-    return ranked.select("film_id", (F.col("_p") + 1).cast("int").alias("film_index"), "n")
+    return ranked.select("film_id", (F.col("_p") + 1).alias("film_index"))
 
 
-def film_id_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequency-ranked film index learned on train rows; films without train rows map to 0."""
-    d = distinct_reviews(spark, data_dir)
-    idx = film_index(d.where(F.col("split") == "train"))
-    j = d.select("review_id", "film_id").join(idx.select("film_id", "film_index"), "film_id", "left")
-    return j.select("review_id", "film_id", F.coalesce("film_index", F.lit(0)).alias("film_index"))
+def _indexed_films(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    """Distinct reviews with their film's index, null for films without train rows; saves the index at ``folder``."""
+    rows = distinct_reviews(spark, data_dir)
+    index = stored(film_index(rows.where(F.col("split") == "train")), folder or scratch_path(spark, "film-index"))
+    return rows.select("review_id", "film_id").join(index, "film_id", "left")
+
+
+def film_id_lookup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Frequency-ranked film index learned on train rows; films without train rows map to 0.
+
+    The index is saved as a table at ``folder`` (by default a new one in the shared folder).
+    """
+    index = F.coalesce("film_index", F.lit(0)).cast("int")
+    return _indexed_films(spark, data_dir, folder).select("review_id", "film_id", index.alias("film_index"))
+
+
+def film_unknown_buckets(spark: SparkSession, data_dir: str, buckets: int = 5, folder: str | None = None) -> DataFrame:
+    """The same index after ``buckets`` reserved values, over which films without train rows are spread by their id.
+
+    A model can so learn something about unknown films without giving all of them one value.
+    """
+    index = F.coalesce(F.col("film_index") + (buckets - 1), F.pmod("film_id", F.lit(buckets)))
+    return _indexed_films(spark, data_dir, folder).select("review_id", "film_id", index.cast("long").alias("film_index"))
 
 
 FILM_ID_LOOKUP_SQL = """

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators.dedup import latest_per_key, nulls_low
 from tessera.operators.series import fill_calendar, month_end_calendar, shift_days
-from tessera.session import read_table
+from tessera.session import read_table, scratch_path
+from tessera.tables import read_newest, stored, write_version
 
 KEYS = ["route"]
 DATE = "service_date"
@@ -37,11 +38,15 @@ def resolve_ridership(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw.select("route", DATE, "day_type", "bus", "rail", "total", "loaded_at"), ["route", DATE], order)
 
 
+def fill_days(resolved: DataFrame) -> DataFrame:
+    """Give every route every calendar day of its span."""
+    filled = fill_calendar(resolved, KEYS, DATE, present_col="present")
+    return filled.select("route", DATE, "day_type", "bus", "rail", "total", "present")
+
+
 def clean_ridership(raw: DataFrame) -> DataFrame:
     """Resolve repeats and corrections, then give every route every calendar day of its span."""
-    best = resolve_ridership(raw)
-    filled = fill_calendar(best, KEYS, DATE, present_col="present")
-    return filled.select("route", DATE, "day_type", "bus", "rail", "total", "present")
+    return fill_days(resolve_ridership(raw))
 
 
 def clean_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,20 +77,18 @@ def ridership_clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_ridership_loads(current_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
-    """Upsert newly loaded rows on (route, service_date): later loads replace earlier ones."""
-    return clean_ridership(current_raw.unionByName(new_raw))
+def load_ridership(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge loaded days into the ridership tables at ``folder`` and return the whole clean series.
 
-
-def write_clean_series(clean: DataFrame, path: str) -> None:
-    """Write the clean series partitioned by year, replacing the previous content in one commit."""
-    (
-        clean.withColumn("year", F.year(DATE))
-        .repartition("year")
-        .write.mode("overwrite")
-        .partitionBy("year")
-        .parquet(path)
-    )
+    Later loads replace earlier ones by route and day.  ``folder`` gets the tables ``days``
+    (the latest load of every day), ``series`` (the clean series, partitioned by year) and
+    ``report`` (repeats and corrections of this load).  By default it is a new folder in the shared one.
+    """
+    folder = folder or scratch_path(spark, "ridership")
+    write_version(ridership_clean_report(spark, data_dir), f"{folder}/report")
+    new = resolve_ridership(read_table(spark, data_dir, "ridership"))
+    days = stored(resolve_ridership(read_newest(spark, f"{folder}/days", new.schema).unionByName(new)), f"{folder}/days")
+    return stored(fill_days(days).withColumn("year", F.year(DATE)), f"{folder}/series", "year").drop("year")
 
 
 RIDERSHIP_CLEAN_SQL = """

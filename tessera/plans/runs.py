@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators.dedup import latest_per_key, nulls_low
 from tessera.operators.ordering import with_position
-from tessera.session import read_table
+from tessera.session import read_table, scratch_path
+from tessera.tables import read_newest, stored, write_version
 
 RUN_KEY = ["run_id", "epoch", "batch"]
 
@@ -23,11 +24,15 @@ def finite(col: str):
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def resolve_runs(raw: DataFrame) -> DataFrame:
+def latest_logs(raw: DataFrame) -> DataFrame:
     """One row per (run, epoch, batch): the latest log wins, ties to the larger loss (NULL lowest)."""
     cols = raw.select(*RUN_KEY, "lr", "loss", "val_loss", "logged_at")
-    best = latest_per_key(cols, RUN_KEY, [F.col("logged_at"), *nulls_low("loss"), *nulls_low("val_loss"), F.col("lr")])
-    return best.select(*RUN_KEY, "lr", "loss", "val_loss", finite("loss").alias("finite"))
+    return latest_per_key(cols, RUN_KEY, [F.col("logged_at"), *nulls_low("loss"), *nulls_low("val_loss"), F.col("lr")])
+
+
+def resolve_runs(raw: DataFrame) -> DataFrame:
+    """The latest logs with a mark of usable losses."""
+    return latest_logs(raw).select(*RUN_KEY, "lr", "loss", "val_loss", finite("loss").alias("finite"))
 
 
 def run_log_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +40,18 @@ def run_log_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_runs(read_table(spark, data_dir, "run_log"))
 
 
-def merge_run_logs(resolved: DataFrame, new_raw: DataFrame) -> DataFrame:
-    """Upsert newly arrived raw logs into a resolved log on (run, epoch, batch)."""
-    old = resolved.select(*RUN_KEY, "lr", "loss", "val_loss", F.lit(None).cast("timestamp_ntz").alias("logged_at"))
-    return resolve_runs(old.unionByName(new_raw.select(*RUN_KEY, "lr", "loss", "val_loss", "logged_at")))
+def load_run_logs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge newly arrived logs into the resolved log at ``folder`` and return the whole log.
+
+    ``folder`` gets the tables ``logs`` and ``diverged``, the runs whose loss became NaN or
+    infinite.  By default it is a new folder in the shared one.
+    """
+    folder = folder or scratch_path(spark, "run-logs")
+    new = latest_logs(read_table(spark, data_dir, "run_log"))
+    merged = stored(latest_logs(read_newest(spark, f"{folder}/logs", new.schema).unionByName(new)), f"{folder}/logs")
+    resolved = resolve_runs(merged)
+    write_version(diverged_runs(resolved), f"{folder}/diverged")
+    return resolved
 
 
 def diverged_runs(resolved: DataFrame) -> DataFrame:

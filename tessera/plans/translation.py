@@ -15,8 +15,9 @@ from tessera.functions.hashing import seeded_uniform
 from tessera.functions.text import codepoints, from_codepoints, standardize_tokens, strip_whitespace
 from tessera.operators import text as T
 from tessera.operators.ordering import seeded_order, with_position
-from tessera.session import read_table
+from tessera.session import read_table, scratch_path
 from tessera.sources import protowire
+from tessera.tables import stored, write_version
 
 SEED = 42
 TRAIN_SHARE = 0.84
@@ -45,6 +46,17 @@ def sentence_pair_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_pairs(read_table(spark, data_dir, "sentence_pairs"))[0]
 
 
+def load_sentence_pairs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the tables ``pairs`` and ``quarantine``, rejected lines with their reason, at ``folder``; returns the pairs.
+
+    By default ``folder`` is a new one in the shared folder.
+    """
+    folder = folder or scratch_path(spark, "sentence-pairs")
+    pairs, bad = ingest_pairs(read_table(spark, data_dir, "sentence_pairs"))
+    write_version(bad, f"{folder}/quarantine")
+    return stored(pairs, f"{folder}/pairs")
+
+
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentence_pair_ingest(spark, data_dir)
 
@@ -57,14 +69,18 @@ def translation_vocabularies(pairs: DataFrame, cap: int = 1000) -> tuple[DataFra
     return src, tgt
 
 
-def translation_targets(spark: SparkSession, data_dir: str, length: int = SEQ_LEN) -> DataFrame:
-    """Encoder input, decoder input (start + target) and decoder label (target + end) as id lists of ``length``."""
+def translation_targets(spark: SparkSession, data_dir: str, length: int = SEQ_LEN, folder: str | None = None) -> DataFrame:
+    """Encoder input, decoder input (start + target) and decoder label (target + end) as id lists of ``length``.
+
+    The vocabularies are saved as the tables ``source`` and ``target`` at ``folder`` (by default a new one in the shared folder).
+    """
+    folder = folder or scratch_path(spark, "translation-vocabularies")
     pairs = _pairs(spark, data_dir)
-    src_v, tgt_v = translation_vocabularies(pairs)
+    src_v, tgt_v = (stored(v, f"{folder}/{name}") for v, name in zip(translation_vocabularies(pairs), ("source", "target")))
     sm, tm = T.vocabulary_map(src_v), T.vocabulary_map(tgt_v)
 
     def enc(text, m):
-        return T.pad_or_cut(T.encode_tokens(F.coalesce(standardize_tokens(text), F.array().cast("array<string>")), m), length)
+        return T.pad_or_cut(T.encode_tokens(standardize_tokens(text), m), length)
 
     return pairs.select(
         "pair_id", "split",
@@ -107,10 +123,7 @@ def repeat_and_batch(spark: SparkSession, data_dir: str, repeats: int = 3, batch
 def corrupt_rows(pairs: DataFrame, seed: int = SEED) -> DataFrame:
     """Each source as a positive (1.0) and a copy with one code point replaced from the alphabet as a negative (0.0)."""
     cps = pairs.select("pair_id", codepoints(F.col("source")).alias("_c"))
-    distinct = cps.select(F.explode("_c").alias("c")).distinct().limit(T.MAX_INLINE_VOCAB + 1).collect()
-    if len(distinct) > T.MAX_INLINE_VOCAB:
-        raise ValueError("alphabet too large to inline")
-    alphabet = sorted(r[0] for r in distinct)
+    alphabet = sorted(r.c for r in cps.select(F.explode("_c").alias("c")).distinct().collect())  # at most all of Unicode
     if len(alphabet) < 2:
         raise ValueError("need at least two distinct characters")
     a = F.lit(alphabet)

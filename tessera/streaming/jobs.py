@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 
 import numpy as np
 import pandas as pd
@@ -20,6 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tessera.models.linear import LinearModel
 from tessera.operators import metrics as M
 from tessera.plans.housing import parse_lines
+from tessera.tables import read_newest, remove_version, write_version
 
 
 def _source(spark: SparkSession, folder: str, schema) -> DataFrame:
@@ -31,24 +31,27 @@ def _run(query_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _replace_keys(spark: SparkSession, table: str, updates: DataFrame, keys: list[str]) -> None:
-    """Upsert ``updates`` into the Parquet table at ``table`` (rows with the same keys are replaced)."""
-    updates = updates.persist()
-    if os.path.exists(table) or _exists(spark, table):
-        current = spark.read.parquet(table)
-        merged = current.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates)
-        tmp = table.rstrip("/") + ".next"
-        merged.write.mode("overwrite").parquet(tmp)
-        spark.read.parquet(tmp).write.mode("overwrite").parquet(table)
-    else:
-        updates.write.mode("overwrite").parquet(table)
-    updates.unpersist()
+def _table_writer(table: str, keys: list[str] | None):
+    """A micro-batch writer that makes a new version of the table at ``table``.
 
+    A batch replaces the stored rows with its keys, or all rows if ``keys`` is None, so a
+    batch that runs again after a stop changes nothing.  Of the versions made by one run the last two stay.
+    """
+    made: list[str] = []
+
+    def write(batch: DataFrame, _id: int) -> None:
+        if keys is None:
+            made.append(write_version(batch, table))
+        else:
+            batch = batch.persist()
+            current = read_newest(batch.sparkSession, table, batch.schema)
+            kept = current.join(batch.select(*keys).distinct(), keys, "left_anti").select(batch.columns)
+            made.append(write_version(kept.unionByName(batch), table))
+            batch.unpersist()
+        if len(made) > 2:
+            remove_version(batch.sparkSession, made.pop(0))
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+    return write
 
 
 # ---------------------------------------------------------------- prediction metrics
@@ -70,16 +73,13 @@ def stream_prediction_metrics(spark: SparkSession, source: str, table: str, chec
         F.count(F.when(F.col("task") == "regression", 1)).alias("hn"),
     )
 
-    def write(batch: DataFrame, _id: int) -> None:
-        out = batch.select(
-            "model_id", "epoch", "n",
-            F.when(F.col("task") == "binary", M.precision_from(F.col("tp"), F.col("fp"))).alias("precision"),
-            F.when(F.col("task") == "regression", F.col("hsum") / F.col("hn")).alias("huber"),
-        )
-        out.write.mode("overwrite").parquet(table)
-
-    _run(agg.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
-    return spark.read.parquet(table)
+    out = agg.select(
+        "model_id", "epoch", "n",
+        F.when(F.col("task") == "binary", M.precision_from(F.col("tp"), F.col("fp"))).alias("precision"),
+        F.when(F.col("task") == "regression", F.col("hsum") / F.col("hn")).alias("huber"),
+    )
+    _run(out.writeStream.outputMode("complete").foreachBatch(_table_writer(table, None)), checkpoint)
+    return read_newest(spark, table, out.schema)
 
 
 # ---------------------------------------------------------------- loss smoothing
@@ -131,11 +131,8 @@ def stream_loss_smoothing(spark: SparkSession, source: str, table: str, checkpoi
         _smooth_run, "run_id string, epoch int, batch int, smoothed double", "rows string", "update", GroupStateTimeout.NoTimeout
     )
 
-    def write(batch: DataFrame, _id: int) -> None:
-        _replace_keys(spark, table, batch, ["run_id", "epoch", "batch"])
-
-    _run(out.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    return spark.read.parquet(table)
+    _run(out.writeStream.outputMode("update").foreachBatch(_table_writer(table, ["run_id", "epoch", "batch"])), checkpoint)
+    return read_newest(spark, table, out.schema)
 
 
 # ---------------------------------------------------------------- ridership windows
@@ -174,19 +171,8 @@ def stream_ridership_windows(spark: SparkSession, source: str, table: str, check
         _route_windows, "route string, start_date date, rail array<bigint>", "days string", "update", GroupStateTimeout.NoTimeout
     )
 
-    def write(batch: DataFrame, _id: int) -> None:
-        routes = batch.select("route").distinct()
-        if os.path.exists(table) or _exists(spark, table):
-            current = spark.read.parquet(table).join(routes, "route", "left_anti")
-            merged = current.unionByName(batch)
-            tmp = table.rstrip("/") + ".next"
-            merged.write.mode("overwrite").parquet(tmp)
-            spark.read.parquet(tmp).write.mode("overwrite").parquet(table)
-        else:
-            batch.write.mode("overwrite").parquet(table)
-
-    _run(out.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    return spark.read.parquet(table)
+    _run(out.writeStream.outputMode("update").foreachBatch(_table_writer(table, ["route"])), checkpoint)
+    return read_newest(spark, table, out.schema)
 
 
 # ---------------------------------------------------------------- housing scoring

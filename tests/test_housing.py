@@ -2,9 +2,11 @@ import csv
 import glob
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.models.linear import fit_huber
 from tessera.operators import encoders as E
 from tessera.operators.ordering import seeded_order
 from tessera.plans import housing as H
@@ -115,3 +117,32 @@ def test_models_accept(spark, sf001, tmp_path):
     assert nl["test"]["mse"] <= nl["test"]["linear_mse"] * 1.05
     sr = HM.housing_model_save_reload(spark, sf001)
     assert sr.where("pred_saved <> pred_loaded").count() == 0 and sr.count() == lin["test"]["n_rows"]
+
+
+def test_huber_model_has_the_least_loss(spark, sf001):
+    found = {r.split: r for r in HM.housing_huber_fit(spark, sf001).collect()}
+    assert set(found) == {"train", "valid", "test"} and found["train"].huber <= found["train"].linear_huber
+    train = H.housing_csv_ingest(spark, sf001).where("split = 'train'")
+    model = fit_huber(train, "features", "y", HM.fit_housing_linear(train))
+    # At the least loss, errors cut at one are at right angles to every input.
+    pull = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("y") - model.predict("features")))
+    slopes = train.select(F.avg(pull), *[F.avg(pull * model.standardized("features")[i]) for i in range(8)]).first()
+    assert max(map(abs, slopes)) < 1e-8
+
+
+def test_area_model_equals_normal_equations(spark, sf001):
+    found = {r.split: r for r in HM.housing_area_fit(spark, sf001).collect()}
+    rows = H.housing_csv_ingest(spark, sf001).select("split", "features", "y").toPandas()
+    x = np.array(rows["features"].tolist())
+    areas = [f"{a}:{b}" for a, b in np.floor(x[:, 6:8])]
+    train = (rows["split"] == "train").to_numpy()
+    x = (x - x[train].mean(0)) / x[train].std(0)
+    known = sorted({a for a, t in zip(areas, train) if t})
+    x = np.c_[x, [[a == k for k in known] for a in areas], np.ones(len(x))].astype(float)
+    cost = np.diag([0.01] * (x.shape[1] - 1) + [0.0])
+    y = rows["y"].to_numpy()
+    weights = np.linalg.solve(x[train].T @ x[train] / train.sum() + cost, x[train].T @ y[train] / train.sum())
+    for split, row in found.items():
+        chosen = (rows["split"] == split).to_numpy()
+        assert abs(row.mse - np.mean((y - x @ weights)[chosen] ** 2)) < 1e-6
+        assert row.n_unseen == sum(c and a not in known for c, a in zip(chosen, areas))

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,11 +62,25 @@ def test_token_set_ops_small(spark):
     assert r["d"] == [2, 3, 5] and r["i"] == [0, 7]
 
 
-def test_join_encoding_equals_map_encoding(spark, tiny):
-    vocab = RV.review_vocabulary(spark, tiny)
-    rows = T.row_key(RV.distinct_reviews(spark, tiny))
-    by_join = {r["_row"]: r["ids"] for r in T.encode_rows(rows, ["_row"], standardize_tokens(F.col("text")), vocab, cap=1000).collect()}
-    m = T.vocabulary_map(vocab)
-    toks = F.coalesce(standardize_tokens(F.col("text")), F.array().cast("array<string>"))
-    by_map = {r["_row"]: r["ids"] for r in rows.select("_row", T.encode_tokens(toks, m).alias("ids")).collect()}
-    assert by_join == by_map
+def test_a_vocabulary_may_have_more_than_100000_entries(spark):
+    words = {f"word{i}": i for i in range(150_000)}
+    texts = spark.createDataFrame([("word149999 word7 none",), (None,)], "text string")
+    assert [r.ids for r in texts.select(T.encode_tokens(F.split("text", " "), words).alias("ids")).collect()] == [[149_999, 7, 1], []]
+
+
+def test_unknown_films_share_the_reserved_indices(spark, tiny):
+    known = {r.film_id: r.film_index for r in RV.film_id_lookup(spark, tiny).collect()}
+    found = RV.film_unknown_buckets(spark, tiny).collect()
+    assert len(found) == RV.distinct_reviews(spark, tiny).count()
+    for r in found:
+        assert r.film_index == (known[r.film_id] + 4 if known[r.film_id] else r.film_id % 5)
+
+
+def test_positions_are_added_to_token_vectors(spark, tiny):
+    plain = {r.review_id: r.vectors for r in RV.embedding_lookup(spark, tiny).limit(5).collect()}
+    encoded = {r.review_id: r.encoded for r in RV.positional_encoding(spark, tiny).where(F.col("review_id").isin(*plain)).collect()}
+    for review, vectors in plain.items():
+        for p, vector in enumerate(vectors):
+            for slot, x in enumerate(vector):
+                angle = p / 10000 ** (slot // 2 * 2 / 8)
+                assert encoded[review][p][slot] == pytest.approx(x + (math.cos(angle) if slot % 2 else math.sin(angle)))
