@@ -69,6 +69,20 @@ def translation_vocabularies(pairs: DataFrame, cap: int = 1000) -> tuple[DataFra
     return src, tgt
 
 
+def encode_targets(pairs: DataFrame, source_ids: dict[str, int], target_ids: dict[str, int], length: int = SEQ_LEN) -> DataFrame:
+    """The pairs with ``src_ids``, ``dec_in`` (start + target) and ``label`` (target + end), each of ``length`` ids."""
+
+    def ids(text, table):
+        return T.pad_or_cut(T.encode_tokens(standardize_tokens(text), table), length)
+
+    return pairs.select(
+        "*",
+        ids(F.col("source"), source_ids).alias("src_ids"),
+        ids(F.concat_ws(" ", F.lit(START), "target"), target_ids).alias("dec_in"),
+        ids(F.concat_ws(" ", "target", F.lit(END)), target_ids).alias("label"),
+    )
+
+
 def translation_targets(spark: SparkSession, data_dir: str, length: int = SEQ_LEN, folder: str | None = None) -> DataFrame:
     """Encoder input, decoder input (start + target) and decoder label (target + end) as id lists of ``length``.
 
@@ -77,17 +91,8 @@ def translation_targets(spark: SparkSession, data_dir: str, length: int = SEQ_LE
     folder = folder or scratch_path(spark, "translation-vocabularies")
     pairs = _pairs(spark, data_dir)
     src_v, tgt_v = (stored(v, f"{folder}/{name}") for v, name in zip(translation_vocabularies(pairs), ("source", "target")))
-    sm, tm = T.vocabulary_map(src_v), T.vocabulary_map(tgt_v)
-
-    def enc(text, m):
-        return T.pad_or_cut(T.encode_tokens(standardize_tokens(text), m), length)
-
-    return pairs.select(
-        "pair_id", "split",
-        enc(F.col("source"), sm).alias("src_ids"),
-        enc(F.concat_ws(" ", F.lit(START), "target"), tm).alias("dec_in"),
-        enc(F.concat_ws(" ", "target", F.lit(END)), tm).alias("label"),
-    )
+    coded = encode_targets(pairs, T.vocabulary_map(src_v), T.vocabulary_map(tgt_v), length)
+    return coded.select("pair_id", "split", "src_ids", "dec_in", "label")
 
 
 def encode_sentence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,130 +1,146 @@
-"""Decoding translations with a count-based next-token model: greedy and beam search.
-
-The model scores a next target token t after the previous token p for a source sentence S:
-``log P(t | p) + log(max over s in S of L(t, s) + 1e-4) - 3 [t already used]``, where
-``P(t | p)`` is a target bigram model and ``L(t, s)`` the lift of target token t in pairs
-whose source holds s, both counted on train pairs.  The end
-marker is allowed once a hypothesis reaches the expected length (the train ratio of
-target to source tokens times the source length), and hypotheses are compared by their
-score per token.  All prompts advance together, one join per step, with reliable
-checkpoints every few steps.
+"""Translating sentences with a count-based next-token model: greedy and beam search, and its evaluation.
+
+The probability of the next target token mixes three shares counted on train pairs: those after
+the same previous token, those beside the same source token, and those of all positions.  Both
+vocabularies are capped, so the model is two tables of cap by cap numbers however many pairs it
+learns from.  It goes to the tasks whole, and each sentence is decoded where it lies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from tessera.functions.text import standardize_tokens
-from tessera.plans.translation import END, START, sentence_pair_ingest
-from tessera.session import checkpoint_root
-
-LEX_FLOOR = 1e-4
-REPEAT_PENALTY = 3.0
-STUCK_PENALTY = 1e6
-MAX_TOKENS = 50
-
+from dataclasses import dataclass
 
-def _tokens(col):
-    return F.coalesce(standardize_tokens(col), F.array().cast("array<string>"))
-
-
-def bigram_model(train: DataFrame) -> DataFrame:
-    """(prev, token, logp) over train targets wrapped in start and end markers."""
-    seq = train.select(F.concat(F.array(F.lit(START)), _tokens(F.col("target")), F.array(F.lit(END))).alias("s"))
-    pairs = seq.select(F.explode(F.arrays_zip(F.slice("s", 1, F.size("s") - 1).alias("prev"), F.slice("s", 2, F.size("s")).alias("token"))).alias("z"))
-    c = pairs.groupBy(F.col("z.prev").alias("prev"), F.col("z.token").alias("token")).agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("prev")
-    return c.select("prev", "token", F.log(F.col("n") / F.sum("n").over(w)).alias("lm"))
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.operators import text as T
+from tessera.plans.translation import END, START, encode_targets, sentence_pair_ingest, translation_vocabularies
+from tessera.session import checkpointed
 
-def lexical_table(train: DataFrame) -> DataFrame:
-    """(src, token, p) = share of train pairs containing source word src whose target contains token."""
-    d = train.select(F.array_distinct(_tokens(F.col("source"))).alias("s"), F.array_distinct(_tokens(F.col("target"))).alias("t"))
-    co = d.select(F.explode("s").alias("src"), "t").select("src", F.explode("t").alias("token"))
-    c = co.groupBy("src", "token").agg(F.count(F.lit(1)).alias("n"))
-    per_src = d.select(F.explode("s").alias("src")).groupBy("src").agg(F.count(F.lit(1)).alias("m"))
-    n_pairs = float(d.count() or 1)
-    per_tok = d.select(F.explode("t").alias("token")).groupBy("token").agg((F.count(F.lit(1)) / F.lit(n_pairs)).alias("q"))
-    # Lift over the token's own frequency, so common target words do not win for every source word.
-    return c.join(per_src, "src").join(per_tok, "token").select("src", "token", (F.col("n") / F.col("m") / F.col("q")).alias("p"))
+# What each share weighs.  Light shares for the last two keep a search from ending a sentence early.
+SOURCE_SHARE, PREVIOUS_SHARE, OVERALL_SHARE = 0.9, 0.09, 0.01
+SMALLEST = 1e-7  # probabilities below count as this much
+BATCH = 256  # sentences decoded at once
 
 
-def _pair_lex(prompts: DataFrame, lex: DataFrame) -> DataFrame:
-    src = prompts.select("pair_id", F.explode(F.array_distinct(_tokens(F.col("source")))).alias("src"))
-    return src.join(lex, "src").groupBy("pair_id", "token").agg(F.max("p").alias("lex"))
+@dataclass
+class NextToken:
+    """Shares of each target id (last axis) by source id, by previous target id and overall."""
 
+    by_source: np.ndarray
+    by_previous: np.ndarray
+    overall: np.ndarray
+    tokens: list[str]
 
-def _expand(state: DataFrame, lm: DataFrame, plex: DataFrame) -> DataFrame:
-    """Every unfinished hypothesis extended by every token the bigram model allows after its last token."""
-    live = state.where(~F.col("done")).withColumn("prev", F.element_at("seq", -1))
-    ext = live.join(lm, "prev").join(plex, ["pair_id", "token"], "left")
-    ext = ext.where((F.col("token") != END) | (F.size("seq") - 1 >= F.col("min_len")))
-    lex = F.when(F.col("token") == END, F.lit(1.0)).otherwise(F.coalesce(F.col("lex"), F.lit(0.0)) + F.lit(LEX_FLOOR))
-    repeat = F.when(F.array_contains("seq", F.col("token")), F.lit(REPEAT_PENALTY)).otherwise(F.lit(0.0))
-    score = F.col("lm") + F.log(lex) - repeat
-    return ext.select(
-        "pair_id", "source", "min_len", F.concat("seq", F.array("token")).alias("seq"), (F.col("logp") + score).alias("logp"),
-        ((F.col("token") == END) | (F.size("seq") >= MAX_TOKENS)).alias("done"),
-    )
+    def probabilities(self, source: np.ndarray, previous: np.ndarray) -> np.ndarray:
+        return SOURCE_SHARE * self.by_source[source] + PREVIOUS_SHARE * self.by_previous[previous] + OVERALL_SHARE * self.overall
 
 
-def _start(prompts: DataFrame) -> DataFrame:
-    return prompts.select("pair_id", "source", "min_len", F.array(F.lit(START)).alias("seq"), F.lit(0.0).alias("logp"), F.lit(False).alias("done"))
+def _counts(steps: DataFrame, given: str, shape: tuple[int, int]) -> np.ndarray:
+    found = steps.groupBy(given, "label").count().toPandas()
+    table = np.zeros(shape, np.float32)
+    table[found[given], found["label"]] = found["count"]
+    return table
 
 
-def _finish(state: DataFrame) -> DataFrame:
-    body = F.filter(F.slice("seq", 2, F.size("seq")), lambda t: t != END)
-    return state.select(
-        "pair_id", "source", F.array_join(body, " ").alias("translation"), F.size(body).alias("n_tokens"),
-        "logp", (F.element_at("seq", -1) == END).alias("finished"),
-    )
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts / np.maximum(counts.sum(axis=-1, keepdims=True), 1)
 
 
-def _models(spark: SparkSession, data_dir: str):
-    pairs = sentence_pair_ingest(spark, data_dir).cache()
-    train = pairs.where(F.col("split") == "train")
-    ratio = train.agg(F.sum(F.size(_tokens(F.col("target")))) / F.sum(F.size(_tokens(F.col("source"))))).first()[0] or 1.0
-    prompts = pairs.where(F.col("split") == "valid").select(
-        "pair_id", "source", F.floor(F.lit(float(ratio)) * F.size(_tokens(F.col("source")))).cast("int").alias("min_len")
-    )
-    lm = bigram_model(train).where(F.col("token") != START).cache()
-    plex = _pair_lex(prompts, lexical_table(train)).cache()
-    return prompts, lm, plex
+def fit_next_token(train: DataFrame, source_size: int, tokens: list[str]) -> NextToken:
+    """Count the model on rows of (src_ids, dec_in, label); ``tokens`` are the target vocabulary by id."""
+    steps = train.select(F.inline(F.arrays_zip("src_ids", "dec_in", "label"))).where("label <> 0")
+    by_previous = _counts(steps, "dec_in", (len(tokens), len(tokens)))
+    by_source = _counts(steps, "src_ids", (source_size, len(tokens)))
+    return NextToken(_shares(by_source), _shares(by_previous), _shares(by_previous.sum(axis=0)), tokens)
 
 
-def decode(prompts: DataFrame, lm: DataFrame, plex: DataFrame, beam: int, steps: int = MAX_TOKENS, checkpoint_every: int = 1) -> DataFrame:
-    """Keep the ``beam`` best hypotheses per prompt by summed score; finished ones carry over; ties by text descending.
+def search(model: NextToken, sources: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best target ids of each row of source ids, and their summed log probability.
 
-    A step reads the state three times (finished, extended, stuck hypotheses), so the
-    state, at most prompts times ``beam`` rows, is checkpointed after every step.
+    Every step keeps the ``width`` best beginnings of each row, ties to the smaller id.  Those
+    that reached the end marker stay as they are, filled up with 0.
     """
-    state = _start(prompts)
-    per_token = F.col("logp") / F.greatest(F.size("seq") - 1, F.lit(1))
-    rank = Window.partitionBy("pair_id").orderBy(F.desc(per_token), F.desc(F.array_join("seq", " ")))
-    for step in range(steps):
-        grown = _expand(state, lm, plex)
-        # A hypothesis with no allowed continuation stays as a heavily penalised finished fallback.
-        stuck = state.where(~F.col("done")).withColumn("logp", F.col("logp") - F.lit(STUCK_PENALTY)).withColumn("done", F.lit(True))
-        pool = state.where(F.col("done")).unionByName(grown).unionByName(stuck)
-        state = pool.withColumn("_r", F.row_number().over(rank)).where(F.col("_r") <= beam).drop("_r")
-        if checkpoint_every and (step + 1) % checkpoint_every == 0:
-            state = state.checkpoint()
-            if (step + 1) % 5 == 0 and state.where(~F.col("done")).limit(1).count() == 0:
-                break
-    best = Window.partitionBy("pair_id").orderBy(F.desc(per_token), F.desc(F.array_join("seq", " ")))
-    return state.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1).drop("_r")
+    n, length = sources.shape
+    size, rows = len(model.tokens), np.arange(n)
+    end = model.tokens.index(END)
+    ids = np.zeros((n, width, length + 1), np.int32)
+    ids[:, :, 0] = model.tokens.index(START)
+    scores = np.full((n, width), -np.inf)
+    scores[:, 0] = 0.0
+    done = np.zeros((n, width), bool)
+    for t in range(length):
+        grown = scores[..., None] + np.log(np.maximum(model.probabilities(sources[:, t, None], ids[:, :, t]), SMALLEST))
+        grown[done] = -np.inf
+        grown[:, :, 0] = np.where(done, scores, -np.inf)
+        grown = grown.reshape(n, width * size)
+        best = np.empty((n, width), np.int64)
+        for k in range(width):
+            best[:, k] = grown.argmax(axis=1)
+            scores[:, k] = grown[rows, best[:, k]]
+            grown[rows, best[:, k]] = -np.inf
+        kept, token = np.divmod(best, size)
+        ids = np.take_along_axis(ids, kept[..., None], axis=1)
+        ids[:, :, t + 1] = token
+        done = np.take_along_axis(done, kept, axis=1) | (token == end)
+        if done.all():
+            break
+    return ids[:, 0, 1:], scores[:, 0]
+
+
+def translate(sentences: DataFrame, model: NextToken, width: int) -> DataFrame:
+    """(pair_id, source, translation, n_tokens, logp, finished) for rows with ``src_ids``."""
+    end = model.tokens.index(END)
+
+    @F.pandas_udf("translation string, n_tokens int, logp double, finished boolean")
+    def decoded(src_ids: pd.Series) -> pd.DataFrame:
+        out = []
+        for start in range(0, len(src_ids), BATCH):
+            for ids, score in zip(*search(model, np.stack(src_ids[start : start + BATCH]), width)):
+                words = [model.tokens[i] for i in ids if i not in (0, end)]
+                out.append((" ".join(words), len(words), score, end in ids))
+        return pd.DataFrame(out, columns=["translation", "n_tokens", "logp", "finished"])
+
+    return sentences.select("pair_id", "source", decoded("src_ids").alias("d")).select("pair_id", "source", "d.*")
+
+
+def evaluate(sentences: DataFrame, model: NextToken) -> DataFrame:
+    """Guesses of every next token from the true previous one: (pair_id, n_source, n_tokens, n_correct, log_loss)."""
+
+    @F.pandas_udf("n_source int, n_tokens int, n_correct int, log_loss double")
+    def scored(src_ids: pd.Series, dec_in: pd.Series, label: pd.Series) -> pd.DataFrame:
+        out = []
+        for source, previous, true in zip(src_ids, dec_in, label):
+            n = np.count_nonzero(true)
+            p = model.probabilities(source[:n], previous[:n])
+            loss = -np.log(np.maximum(p[np.arange(n), true[:n]], SMALLEST)).mean()
+            out.append((np.count_nonzero(source), n, (p.argmax(axis=1) == true[:n]).sum(), loss))
+        return pd.DataFrame(out, columns=["n_source", "n_tokens", "n_correct", "log_loss"])
+
+    return sentences.select("pair_id", scored("src_ids", "dec_in", "label").alias("s")).select("pair_id", "s.*")
+
+
+def _fitted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, NextToken]:
+    """Valid pairs as ids, and the model of the train pairs."""
+    pairs = checkpointed(sentence_pair_ingest(spark, data_dir))
+    source_ids, target_ids = (T.vocabulary_map(v) for v in translation_vocabularies(pairs))
+    coded = encode_targets(pairs, source_ids, target_ids)
+    model = fit_next_token(coded.where("split = 'train'"), len(source_ids), sorted(target_ids, key=target_ids.get))
+    return coded.where("split = 'valid'"), model
 
 
 def greedy_translation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Translate every valid source by appending the best-scoring next token until the end marker or 50 tokens."""
-    checkpoint_root(spark)
-    prompts, lm, plex = _models(spark, data_dir)
-    return _finish(decode(prompts, lm, plex, beam=1))
+    """Translate every valid source by appending the most probable next token until the end marker or 50 tokens."""
+    return translate(*_fitted(spark, data_dir), width=1)
 
 
 def beam_search_translation(spark: SparkSession, data_dir: str, beam_width: int = 3) -> DataFrame:
-    """Translate every valid source keeping the ``beam_width`` best partial translations at each step."""
-    checkpoint_root(spark)
-    prompts, lm, plex = _models(spark, data_dir)
-    return _finish(decode(prompts, lm, plex, beam=beam_width))
+    """Translate every valid source keeping the ``beam_width`` most probable partial translations at each step."""
+    return translate(*_fitted(spark, data_dir), width=beam_width)
+
+
+def translation_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token accuracy and log loss of the translation model on every valid pair, to compare short and long sentences."""
+    return evaluate(*_fitted(spark, data_dir))
