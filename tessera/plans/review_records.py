@@ -9,6 +9,7 @@ from pyspark.sql import types as Ty
 
 from tessera.plans.reviews import review_ingest
 from tessera.session import scratch_path
+from tessera.sources import messages as M
 from tessera.sources import records as R
 
 
@@ -16,7 +17,7 @@ from tessera.sources import records as R
 def _example_bytes(review_id: pd.Series, film_id: pd.Series, label: pd.Series, split: pd.Series, text: pd.Series) -> pd.Series:
     out = []
     for rid, fid, lab, sp, tx in zip(review_id, film_id, label, split, text):
-        out.append(R.encode_example({
+        out.append(M.encode_example({
             "review_id": ("int64", [int(rid)]),
             "film_id": ("int64", [int(fid)]),
             "label": ("int64", [] if pd.isna(lab) else [int(lab)]),
@@ -75,7 +76,7 @@ def _fixed(feats, name, kind, length, default):
 def _parse_reviews(values: pd.Series) -> pd.DataFrame:
     rows = []
     for v in values:
-        f = R.decode_example(bytes(v))
+        f = M.decode_example(bytes(v))
         rows.append({
             "review_id": _fixed(f, "review_id", "int64", 1, None),
             "film_id": _fixed(f, "film_id", "int64", 1, None),
@@ -114,8 +115,8 @@ def _sequence_bytes(review_id: pd.Series, film_id: pd.Series, label: pd.Series,
     out = []
     for rid, fid, lab, sents in zip(review_id, film_id, label, content):
         ctx = {"review_id": ("int64", [int(rid)]), "film_id": ("int64", [int(fid)]), "label": ("int64", [] if pd.isna(lab) else [int(lab)])}
-        lists = {"content": ("bytes", [[t.encode("utf-8") for t in s] for s in sents])}
-        out.append(R.encode_sequence_example(ctx, lists))
+        lists = {"content": [("bytes", [t.encode("utf-8") for t in s]) for s in sents]}
+        out.append(M.encode_sequence_example(ctx, lists))
     return pd.Series(out)
 
 
@@ -129,10 +130,10 @@ _SEQ = Ty.StructType([
 def _parse_sequences(values: pd.Series) -> pd.DataFrame:
     rows = []
     for v in values:
-        ctx, lists = R.decode_sequence_example(bytes(v))
+        ctx, lists = M.decode_sequence_example(bytes(v))
         rows.append({
             "review_id": ctx["review_id"][1][0], "film_id": ctx["film_id"][1][0], "label": list(ctx.get("label", ("int64", []))[1]),
-            "content": [[b.decode("utf-8") for b in s] for s in lists.get("content", [])],
+            "content": [[b.decode("utf-8") for b in s] for _, s in lists.get("content", [])],
         })
     return pd.DataFrame(rows, columns=["review_id", "film_id", "label", "content"])
 

@@ -16,7 +16,7 @@ from tessera.functions.text import codepoints, from_codepoints, standardize_toke
 from tessera.operators import text as T
 from tessera.operators.ordering import seeded_order, with_position
 from tessera.session import read_table, scratch_path
-from tessera.sources import protowire
+from tessera.sources.messages import Person
 from tessera.tables import stored, write_version
 
 SEED = 42
@@ -189,15 +189,19 @@ _PERSON = Ty.StructType([
 @F.pandas_udf(Ty.BinaryType())
 def encode_person_column(s: pd.DataFrame) -> pd.Series:
     """Serialize (name, id, email) structs as Person messages."""
-    return pd.Series([protowire.encode_person(n, None if i is None else int(i), list(e) if e is not None else None)
-                      for n, i, e in zip(s["name"], s["id"], s["email"])])
+    people = s.astype(object).where(s.notna(), None)
+    return pd.Series([
+        Person(name=name, id=None if number is None else int(number), email=email).SerializeToString()
+        for name, number, email in zip(people["name"], people["id"], people["email"])
+    ])
 
 
 @F.pandas_udf(_PERSON)
 def decode_person_column(b: pd.Series) -> pd.DataFrame:
-    """Parse Person messages back into (name, id, email)."""
-    rows = [protowire.decode_person(bytes(x)) if x is not None else (None, None, None) for x in b]
-    return pd.DataFrame({"name": [r[0] for r in rows], "id": [r[1] for r in rows], "email": [r[2] for r in rows]})
+    """Parse Person messages back into (name, id, email); NULL gives a struct of NULLs."""
+    people = [None if data is None else Person.FromString(data) for data in b]
+    rows = [(None, None, None) if p is None else (p.name, p.id, list(p.email)) for p in people]
+    return pd.DataFrame(rows, columns=["name", "id", "email"])
 
 
 def message_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,40 +1,53 @@
-"""Length-prefixed, checksummed record files and the feature-map messages stored in them.
+"""Length-prefixed, checksummed record files as a Spark data source.
 
 A record frame is: data length (8 bytes, little-endian), masked CRC-32C of those 8 bytes,
-the data, masked CRC-32C of the data.  Files are written and read by a Spark Python data
-source: each write task writes whole shard files (to a temporary name, then renamed), and
-each file is one input partition when reading.
+the data, masked CRC-32C of the data.  Each write task writes whole shard files under temporary
+names, which the finished job renames; each file is one input partition when reading and is
+read record by record.  Folders may lie on any file system that Arrow reaches (local, HDFS,
+S3, Google Cloud Storage, Azure).
 """
 
 from __future__ import annotations
 
-import gzip
-import os
 import struct
 import uuid
+from collections.abc import Iterator
+from functools import lru_cache
+from typing import BinaryIO
 
+import numpy as np
+from pyarrow import fs
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, InputPartition, WriterCommitMessage
 
-from tessera.sources import protowire as pw
-
-# CRC-32C (Castagnoli), reflected polynomial 0x82F63B78; the table is built from it.
+# CRC-32C (Castagnoli), reflected polynomial.
 _POLY = 0x82F63B78
-_TABLE = []
-for _i in range(256):
-    _c = _i
-    for _ in range(8):
-        _c = (_c >> 1) ^ _POLY if _c & 1 else _c >> 1
-    _TABLE.append(_c)
 # Constant added when masking a CRC (rotate right by 15 bits, then add).
 _MASK_DELTA = 0xA282EAD8
+_BLOCK = 1024  # bytes whose checksum is taken at once
+
+
+@lru_cache(1)
+def _tables() -> np.ndarray:
+    """Row k holds the checksum of every byte value followed by k zero bytes."""
+    first = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        first = np.where(first & 1, (first >> 1) ^ np.uint32(_POLY), first >> 1)
+    rows = [first]
+    while len(rows) < _BLOCK:
+        rows.append((rows[-1] >> 8) ^ first[rows[-1] & 0xFF])
+    return np.stack(rows)
 
 
 def crc32c(data: bytes) -> int:
-    crc = 0xFFFFFFFF
-    t = _TABLE
-    for b in data:
-        crc = t[(crc ^ b) & 0xFF] ^ (crc >> 8)
-    return crc ^ 0xFFFFFFFF
+    """Bytes add up by exclusive or, so a block is looked up whole; the state so far joins its first four bytes."""
+    tables, state = _tables(), 0xFFFFFFFF
+    for start in range(0, len(data), _BLOCK):
+        block = np.frombuffer(data, np.uint8, min(_BLOCK, len(data) - start), start).copy()
+        head = min(4, len(block))
+        block[:head] ^= np.frombuffer(state.to_bytes(4, "little"), np.uint8)[:head]
+        found = np.bitwise_xor.reduce(tables[np.arange(len(block))[::-1], block])
+        state = int(found) ^ (state >> 8 * head)
+    return state ^ 0xFFFFFFFF
 
 
 def masked_crc(data: bytes) -> int:
@@ -47,112 +60,26 @@ def frame(data: bytes) -> bytes:
     return head + struct.pack("<I", masked_crc(head)) + data + struct.pack("<I", masked_crc(data))
 
 
-def read_frames(raw: bytes, verify: bool = True):
-    i, n = 0, len(raw)
-    while i < n:
-        head = raw[i : i + 8]
-        (ln,) = struct.unpack("<Q", head)
-        if verify and struct.unpack("<I", raw[i + 8 : i + 12])[0] != masked_crc(head):
-            raise ValueError("corrupt record length")
-        data = raw[i + 12 : i + 12 + ln]
-        if verify and struct.unpack("<I", raw[i + 12 + ln : i + 16 + ln])[0] != masked_crc(data):
-            raise ValueError("corrupt record data")
-        yield data
-        i += 16 + ln
-
-
-# ---------------------------------------------------------------- feature maps
-def _feature(kind: str, values) -> bytes:
-    if kind == "int64":
-        inner = pw.field_bytes(1, b"".join(pw.varint(int(v)) for v in values)) if values else b""
-        return pw.field_bytes(3, inner)
-    if kind == "float":
-        inner = pw.field_bytes(1, b"".join(struct.pack("<f", float(v)) for v in values)) if values else b""
-        return pw.field_bytes(2, inner)
-    if kind == "bytes":
-        inner = b"".join(pw.field_bytes(1, v if isinstance(v, bytes) else str(v).encode("utf-8")) for v in values)
-        return pw.field_bytes(1, inner)
-    raise ValueError(kind)
-
-
-def encode_features(features: dict[str, tuple[str, list]]) -> bytes:
-    """A Features message: map from name to a bytes, float or int64 list."""
-    out = b""
-    for name, (kind, values) in features.items():
-        entry = pw.field_bytes(1, name.encode("utf-8")) + pw.field_bytes(2, _feature(kind, values))
-        out += pw.field_bytes(1, entry)
-    return out
-
-
-def encode_example(features: dict[str, tuple[str, list]]) -> bytes:
-    return pw.field_bytes(1, encode_features(features))
-
-
-def encode_sequence_example(context: dict[str, tuple[str, list]], lists: dict[str, tuple[str, list[list]]]) -> bytes:
-    fl = b""
-    for name, (kind, steps) in lists.items():
-        body = b"".join(pw.field_bytes(1, _feature(kind, s)) for s in steps)
-        fl += pw.field_bytes(1, pw.field_bytes(1, name.encode("utf-8")) + pw.field_bytes(2, body))
-    return pw.field_bytes(1, encode_features(context)) + pw.field_bytes(2, fl)
-
-
-def _decode_feature(buf: bytes) -> tuple[str, list]:
-    for num, _wt, v in pw.fields(buf):
-        if num == 3:
-            vals = []
-            for n2, wt2, v2 in pw.fields(v):
-                vals += pw.packed_varints(v2) if wt2 == 2 else [v2 - (1 << 64) if v2 >= 1 << 63 else v2]
-            return "int64", vals
-        if num == 2:
-            vals = []
-            for _n2, wt2, v2 in pw.fields(v):
-                vals += [struct.unpack("<f", v2[k : k + 4])[0] for k in range(0, len(v2), 4)] if wt2 == 2 else [struct.unpack("<f", v2)[0]]
-            return "float", vals
-        if num == 1:
-            return "bytes", [v2 for _n2, _w, v2 in pw.fields(v)]
-    return "empty", []
-
-
-def decode_features(buf: bytes) -> dict[str, tuple[str, list]]:
-    out = {}
-    for num, _wt, entry in pw.fields(buf):
-        if num != 1:
-            continue
-        key, val = None, b""
-        for n2, _w, v2 in pw.fields(entry):
-            if n2 == 1:
-                key = v2.decode("utf-8")
-            elif n2 == 2:
-                val = v2
-        out[key] = _decode_feature(val)
-    return out
-
-
-def decode_example(buf: bytes) -> dict[str, tuple[str, list]]:
-    for num, _wt, v in pw.fields(buf):
-        if num == 1:
-            return decode_features(v)
-    return {}
-
-
-def decode_sequence_example(buf: bytes) -> tuple[dict, dict]:
-    ctx, lists = {}, {}
-    for num, _wt, v in pw.fields(buf):
-        if num == 1:
-            ctx = decode_features(v)
-        elif num == 2:
-            for n2, _w, entry in pw.fields(v):
-                key, steps = None, []
-                for n3, _w3, v3 in pw.fields(entry):
-                    if n3 == 1:
-                        key = v3.decode("utf-8")
-                    elif n3 == 2:
-                        steps = [_decode_feature(f)[1] for n4, _w4, f in pw.fields(v3) if n4 == 1]
-                lists[key] = steps
-    return ctx, lists
-
-
-# ---------------------------------------------------------------- Spark data source
+def _checked(stream: BinaryIO, size: int, data: bytes | None = None) -> bytes:
+    """The next ``size`` bytes, or ``data`` if already read, once they match the checksum after them."""
+    data = stream.read(size) if data is None else data
+    crc = stream.read(4)
+    if len(data) < size or len(crc) < 4 or struct.unpack("<I", crc)[0] != masked_crc(data):
+        raise ValueError("corrupt or cut record file")
+    return data
+
+
+def read_frames(stream: BinaryIO) -> Iterator[bytes]:
+    """The records of an open file, one at a time."""
+    while head := stream.read(8):
+        yield _checked(stream, struct.unpack("<Q", _checked(stream, 8, head))[0])
+
+
+def open_folder(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path within it."""
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+
+
 class RecordFiles(DataSource):
     """``format("records")``: write rows ``(shard INT, value BINARY)`` as shard files; read files as ``(file, pos, value)``.
 
@@ -173,67 +100,59 @@ class RecordFiles(DataSource):
         return RecordReader(self.options)
 
 
-def local_path(path: str) -> str:
-    """A POSIX path for Python file access: ``file:`` URIs lose their scheme; other schemes are rejected."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        raise ValueError(f"record files need a mounted POSIX path, got {path}")
-    return path
-
-
 class _Written(WriterCommitMessage):
-    def __init__(self, files):
+    def __init__(self, files: list[tuple[str, str]]):
         self.files = files
 
 
 class RecordWriter(DataSourceWriter):
     def __init__(self, options):
-        self.path = local_path(options["path"])
+        self.path = options["path"]
         self.gzip = options.get("compression", "none") == "gzip"
 
     def write(self, iterator):
-        os.makedirs(self.path, exist_ok=True)
-        handles, names = {}, {}
-        try:
-            for row in iterator:
-                shard = int(row["shard"])
-                if shard not in handles:
-                    final = os.path.join(self.path, f"part-{shard:05d}.records" + (".gz" if self.gzip else ""))
-                    tmp = final + f".{uuid.uuid4().hex}.tmp"
-                    handles[shard] = gzip.open(tmp, "wb") if self.gzip else open(tmp, "wb")
-                    names[shard] = (tmp, final)
-                handles[shard].write(frame(bytes(row["value"])))
-        finally:
-            for h in handles.values():
-                h.close()
-        for tmp, final in names.values():
-            os.replace(tmp, final)
-        return _Written([f for _, f in names.values()])
+        system, folder = open_folder(self.path)
+        system.create_dir(folder)
+        streams, files = {}, []
+        for row in iterator:
+            shard = int(row["shard"])
+            if shard not in streams:
+                final = f"{folder}/part-{shard:05d}.records" + (".gz" if self.gzip else "")
+                files.append((f"{final}.{uuid.uuid4().hex}.tmp", final))
+                streams[shard] = system.open_output_stream(files[-1][0], compression="gzip" if self.gzip else None)
+            streams[shard].write(frame(bytes(row["value"])))
+        for stream in streams.values():
+            stream.close()
+        return _Written(files)
+
+    def commit(self, messages):
+        """Give the files of the successful tasks their names."""
+        system, _ = open_folder(self.path)
+        for message in messages:
+            for written, final in message.files:
+                system.move(written, final)
 
 
 class _File(InputPartition):
-    def __init__(self, path):
+    def __init__(self, path: str):
         super().__init__(path)
         self.path = path
 
 
 class RecordReader(DataSourceReader):
     def __init__(self, options):
-        self.path = local_path(options["path"])
+        self.path = options["path"]
 
     def partitions(self):
-        files = sorted(f for f in os.listdir(self.path) if f.endswith(".records") or f.endswith(".records.gz"))
-        return [_File(os.path.join(self.path, f)) for f in files]
+        system, folder = open_folder(self.path)
+        found = system.get_file_info(fs.FileSelector(folder))
+        return [_File(path) for path in sorted(f.path for f in found) if path.endswith((".records", ".records.gz"))]
 
     def read(self, partition):
-        opener = gzip.open if partition.path.endswith(".gz") else open
-        with opener(partition.path, "rb") as fh:
-            raw = fh.read()
-        for i, data in enumerate(read_frames(raw)):
-            yield (partition.path, i, data)
+        system, _ = open_folder(self.path)
+        with system.open_input_stream(partition.path) as stream:  # the name tells whether it is compressed
+            for i, data in enumerate(read_frames(stream)):
+                yield (partition.path, i, data)
 
 
 def register(spark) -> None:

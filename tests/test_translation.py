@@ -2,14 +2,16 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import codepoints
 from tessera.plans import translation as TR
-from tessera.sources import protowire
 
 
-def test_person_worked_case():
-    b = protowire.encode_person("Alice", 123, ["a@b.com", "c@d.com"])
-    assert len(b) == 27
-    assert protowire.decode_person(b) == ("Alice", 123, ["a@b.com", "c@d.com"])
-    assert protowire.encode_person("", 0, []) == b""
+def test_person_messages(spark):
+    # People made up for the test.
+    rows = [(("Alice", 123, ["a@b.com", "c@d.com"]),), (("", 0, []),), ((None, None, None),)]
+    people = spark.createDataFrame(rows, "p struct<name: string, id: int, email: array<string>>")
+    coded = people.select(TR.encode_person_column("p").alias("data"))
+    assert [len(r["data"]) for r in coded.collect()] == [27, 0, 0]
+    back = [tuple(r["p"]) for r in coded.select(TR.decode_person_column("data").alias("p")).collect()]
+    assert back == [("Alice", 123, ["a@b.com", "c@d.com"]), ("", 0, []), ("", 0, [])]
 
 
 def test_ingest_rules(spark):
