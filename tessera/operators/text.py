@@ -1,15 +1,13 @@
-"""Vocabularies, token ids, TF-IDF and vector pooling over text columns.
+"""Vocabularies, token ids and TF-IDF over text columns.
 
 Vocabularies are DataFrames.  One built with a cap is also sent to tasks as a dictionary, as
-large as its cap, so encoding a text needs no shuffle; uncapped tables (IDF, word vectors)
+large as its cap, so encoding a text needs no shuffle; uncapped tables (IDF)
 are joined instead.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,11 +76,3 @@ def idf_table(train_texts: DataFrame, text_col: str) -> tuple[DataFrame, DataFra
     idf = dfreq.select("token", "df", F.log(F.lit(1.0) + F.lit(float(n)) / (F.lit(1.0) + F.col("df"))).alias("idf"))
     mean = idf.agg(F.avg("idf").alias("mean_idf"))
     return idf, mean
-
-
-def pooled_vectors(token_rows: DataFrame, key: str, vec_col: str) -> DataFrame:
-    """Sum of the vectors of each key's rows and the row count (a JVM vector aggregate)."""
-    agg = token_rows.groupBy(key).agg(
-        Summarizer.sum(array_to_vector(F.col(vec_col))).alias("_sum"), F.count(F.lit(1)).alias("_n")
-    )
-    return agg.select(key, vector_to_array("_sum").alias("_sum"), "_n")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -147,22 +148,16 @@ UNION ALL SELECT CAST(token_id AS INTEGER), token, count FROM top WHERE token_id
 """
 
 
-def token_id_rows(spark: SparkSession, data_dir: str, length: int | None = None) -> DataFrame:
-    """Every distinct review row as vocabulary ids, with its row key ``_row``."""
+def review_token_ids(spark: SparkSession, data_dir: str, length: int | None = None) -> DataFrame:
+    """Every distinct review as a list of vocabulary ids, ragged or padded/cut to ``length``."""
     vocab = T.vocabulary_map(review_vocabulary(spark, data_dir))
-    rows = T.row_key(distinct_reviews(spark, data_dir))
-    out = rows.select("_row", "review_id", "split", T.encode_tokens(standardize_tokens(F.col("text")), vocab).alias("ids"))
+    out = distinct_reviews(spark, data_dir).select("review_id", "split", T.encode_tokens(standardize_tokens(F.col("text")), vocab).alias("ids"))
     out = out.withColumn("n_tokens", F.size("ids"))
     if length is not None:
         out = out.withColumn("ids", T.pad_or_cut(F.col("ids"), length))
     return out
 
 
-def review_token_ids(spark: SparkSession, data_dir: str, length: int | None = None) -> DataFrame:
-    """Every distinct review as a list of vocabulary ids, ragged or padded/cut to ``length``."""
-    return token_id_rows(spark, data_dir, length).drop("_row")
-
-
 def decode_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Id lists back to text: padding dropped, unknown shown as '[UNK]', tokens joined by one space."""
     ids = review_token_ids(spark, data_dir)
@@ -263,19 +258,11 @@ def embedding_table(spark: SparkSession, size: int = 1000, width: int = 8) -> Da
     )
 
 
-def lookup_vectors(ids: DataFrame, table: DataFrame, key: str = "_row") -> DataFrame:
-    """Replace each id of ``ids`` by its vector from ``table(token_id, vec)``, in order; unknown ids give NULL."""
-    ex = ids.select(key, F.posexplode("ids").alias("pos", "token_id"))
-    j = ex.join(table, "token_id", "left")
-    g = j.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "vec"))).alias("_v"))
-    return g.select(key, F.transform("_v", lambda s: s["vec"]).alias("vectors"))
-
-
 def embedding_lookup(spark: SparkSession, data_dir: str, length: int = 20) -> DataFrame:
-    """Each review's 20 padded ids mapped to vectors of a fixed table, in token order."""
-    ids = token_id_rows(spark, data_dir, length)
-    vecs = lookup_vectors(ids, embedding_table(spark))
-    return ids.join(vecs, "_row").select("review_id", "vectors")
+    """Each review's 20 padded ids mapped to vectors of a fixed table, in token order; unknown ids give NULL."""
+    vectors = T.vocabulary_map(embedding_table(spark), "token_id", "vec")
+    ids = review_token_ids(spark, data_dir, length)
+    return ids.select("review_id", T.look_up(F.col("ids"), vectors, None, "array<double>").alias("vectors"))
 
 
 def positional_encoding(spark: SparkSession, data_dir: str, width: int = 8) -> DataFrame:
@@ -300,20 +287,24 @@ def word_vector_table(vocab: DataFrame, width: int = 50) -> DataFrame:
 
 
 def pool_sentences(rows: DataFrame, words: DataFrame) -> DataFrame:
-    """Sum of known word vectors over sqrt(n_known) per row (NULL when no token is known)."""
-    toks = rows.select("_row", F.explode(standardize_tokens(F.col("text"))).alias("token"))
-    known = toks.join(words, "token")
-    pooled = T.pooled_vectors(known, "_row", "vec")
-    j = rows.select("_row", "review_id").join(pooled, "_row", "left")
-    n = F.coalesce(F.col("_n"), F.lit(0)).cast("int")
-    emb = F.when(n > 0, F.transform("_sum", lambda x: x / F.sqrt(n.cast("double"))))
-    return j.select("review_id", n.alias("n_known"), emb.alias("embedding"))
+    """Sum of known word vectors over sqrt(n_known) per row (NULL when no token is known).
+
+    ``words`` (token, vec) goes to the tasks whole: it is as large as a capped vocabulary.
+    """
+    vectors = {token: np.array(vec) for token, vec in T.vocabulary_map(words, "token", "vec").items()}
+
+    @F.pandas_udf("n_known int, embedding array<double>")
+    def pooled(texts: pd.Series) -> pd.DataFrame:
+        known = [[vectors[t] for t in tokens if t in vectors] if tokens is not None else [] for tokens in texts]
+        means = [sum(found) / math.sqrt(len(found)) if found else None for found in known]
+        return pd.DataFrame({"n_known": [len(found) for found in known], "embedding": means})
+
+    return rows.select("review_id", pooled(standardize_tokens(F.col("text"))).alias("p")).select("review_id", "p.*")
 
 
 def sentence_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pooled word-vector embedding per review."""
-    words = word_vector_table(review_vocabulary(spark, data_dir))
-    return pool_sentences(T.row_key(distinct_reviews(spark, data_dir)), words)
+    return pool_sentences(distinct_reviews(spark, data_dir), word_vector_table(review_vocabulary(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- other review jobs

@@ -404,6 +404,26 @@ SELECT route, split, start_date, vals[1:56] AS inputs, vals[57] AS target FROM f
 """)
 
 
+def multitask_windows(spark: SparkSession, data_dir: str, length: int = WINDOW_LENGTH) -> DataFrame:
+    """Windows of ``length`` days of bus, rail and the next day's type, flattened, with bus and rail of the day after.
+
+    ``bus_naive`` and ``rail_naive`` are the values a week before that day.  Windows with a missing value are left out.
+    """
+    types = ridership_future_day_type(spark, data_dir)
+    days = _split_days(spark, data_dir).join(types, KEYS + [DATE])
+    names = ["bus_m", "rail_m", *[c for c in types.columns if c.startswith("next_")]]
+    w = Window.partitionBy("route", "split").orderBy(DATE).rowsBetween(0, length)
+    framed = days.select(
+        "route", "split", F.col(DATE).alias("start_date"),
+        F.count(F.col("bus_m") + F.col("rail_m")).over(w).alias("_n"), F.collect_list(F.array(*names)).over(w).alias("_days"),
+    )
+    day, week_before = F.col("_days")[length], F.col("_days")[length - 7]
+    return framed.where(F.col("_n") == length + 1).select(
+        "route", "split", "start_date", F.flatten(F.slice("_days", 1, length)).alias("inputs"),
+        day[0].alias("bus"), day[1].alias("rail"), week_before[0].alias("bus_naive"), week_before[1].alias("rail_naive"),
+    )
+
+
 def _multi_frames(split_days: DataFrame, length: int, horizon: int, bus_days: int) -> DataFrame:
     """Frames of ``length + horizon`` days with all rail values and those of bus on the first ``bus_days``."""
     full = Window.partitionBy("route", "split").orderBy(DATE).rowsBetween(0, length + horizon - 1)

@@ -7,27 +7,41 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.ridership import EVAL_END, EVAL_START, HORIZON, WINDOW_LENGTH, clean_series, multi_step_windows, supervised_windows
+from tessera.plans.ridership import (
+    EVAL_END,
+    EVAL_START,
+    HORIZON,
+    WINDOW_LENGTH,
+    clean_series,
+    multi_step_windows,
+    multitask_windows,
+    supervised_windows,
+)
 
 RIDERS = 1_000_000.0
 
 
+def _best_ridge(train: DataFrame, valid: DataFrame, label: str) -> LinearRegressionModel:
+    """Ridge regression of ``label`` on ``x``, with the penalty that does best on the valid rows."""
+    best = None
+    for reg in (0.0, 1e-4, 1e-3, 1e-2):
+        m = LinearRegression(featuresCol="x", labelCol=label, regParam=reg, elasticNetParam=0.0, solver="normal").fit(train)
+        err = m.transform(valid).agg(F.avg(F.abs(F.col("prediction") - F.col(label)))).first()[0]
+        if best is None or (err is not None and err < best[0]):
+            best = (err, m)
+    return best[1]
+
+
 def ridership_window_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day rail from 56-day windows by ridge regression (penalty chosen on valid windows), vs the 7-day naive forecast."""
     w = supervised_windows(spark, data_dir).where(F.col("split").isin("train", "valid"))
     w = w.select("split", array_to_vector("inputs").alias("x"), "target", F.col("inputs")[WINDOW_LENGTH - 7].alias("naive")).cache()
     train, valid = w.where(F.col("split") == "train"), w.where(F.col("split") == "valid")
-    best = None
-    for reg in (0.0, 1e-4, 1e-3, 1e-2):
-        m = LinearRegression(featuresCol="x", labelCol="target", regParam=reg, elasticNetParam=0.0, solver="normal").fit(train)
-        err = m.transform(valid).agg(F.avg(F.abs(F.col("prediction") - F.col("target")))).first()[0]
-        if best is None or (err is not None and err < best[0]):
-            best = (err, m)
-    p = best[1].transform(w)
+    p = _best_ridge(train, valid, "target").transform(w)
     return p.groupBy("split").agg(
         F.count(F.lit(1)).alias("n_windows"),
         (F.avg(F.abs(F.col("prediction") - F.col("target"))) * RIDERS).alias("mae_riders"),
@@ -35,6 +49,33 @@ def ridership_window_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ridership_multitask_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day bus and rail from both series and tomorrow's day type, per split and measure, vs the 7-day naive forecast.
+
+    Both forecasts are linear in the same inputs.  Without train windows there is no forecast and its errors are NULL.
+    """
+    w = multitask_windows(spark, data_dir).where(F.col("split").isin("train", "valid"))
+    w = w.select("split", array_to_vector("inputs").alias("x"), "bus", "rail", "bus_naive", "rail_naive").cache()
+    train, valid = w.where(F.col("split") == "train"), w.where(F.col("split") == "valid")
+    fitted = not train.isEmpty()
+    errors, found = [F.count(F.lit(1)).alias("n_windows")], w
+    for measure in ("bus", "rail"):
+        guess = f"{measure}_guess"
+        if fitted:
+            found = _best_ridge(train, valid, measure).setPredictionCol(guess).transform(found)
+        else:
+            found = found.withColumn(guess, F.lit(None).cast("double"))
+        errors += [(F.avg(F.abs(F.col(c) - F.col(measure))) * RIDERS).alias(c) for c in (guess, f"{measure}_naive")]
+    splits = spark.createDataFrame([("train",), ("valid",)], "split string")
+    scores = splits.join(found.groupBy("split").agg(*errors), "split", "left")
+    rows = [
+        F.struct(F.lit(m).alias("measure"), F.coalesce("n_windows", F.lit(0)).cast("long").alias("n_windows"),
+                 F.col(f"{m}_guess").alias("mae_riders"), F.col(f"{m}_naive").alias("naive_mae_riders"))
+        for m in ("bus", "rail")
+    ]
+    return scores.select("split", F.inline(F.array(*rows)))
+
+
 def ridership_multistep_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 14 next days of rail at once (one least-squares model per horizon over the bus and rail inputs), per horizon."""
     w = multi_step_windows(spark, data_dir).where(F.col("split").isin("train", "valid"))

@@ -84,3 +84,24 @@ def test_positions_are_added_to_token_vectors(spark, tiny):
             for slot, x in enumerate(vector):
                 angle = p / 10000 ** (slot // 2 * 2 / 8)
                 assert encoded[review][p][slot] == pytest.approx(x + (math.cos(angle) if slot % 2 else math.sin(angle)))
+
+
+def test_token_vectors_follow_the_ids(spark, tiny):
+    ids = {(r.review_id, tuple(r.ids)) for r in RV.review_token_ids(spark, tiny, 20).collect()}
+    found = RV.embedding_lookup(spark, tiny).collect()
+    assert len(found) == RV.distinct_reviews(spark, tiny).count()
+    by_review = {review: row for review, row in ids}
+    for r in found[:20]:
+        for token, vector in zip(by_review[r.review_id], r.vectors, strict=True):
+            assert vector == pytest.approx([math.sin(token * (j + 1)) for j in range(8)])
+
+
+def test_pooled_sentences(spark):
+    # Reviews and word vectors made up for the test.
+    rows = spark.createDataFrame([(1, "Good, good film"), (1, "unknown"), (2, None), (3, "bad")], "review_id long, text string")
+    words = spark.createDataFrame([("good", [1.0, 2.0]), ("film", [3.0, -1.0]), ("bad", [0.5, 0.0])], "token string, vec array<double>")
+    found = sorted((r.review_id, r.n_known, r.embedding) for r in RV.pool_sentences(rows, words).where("n_known > 0").collect())
+    assert found[0][:2] == (1, 3) and found[0][2] == pytest.approx([5 / 3**0.5, 3 / 3**0.5])
+    assert found[1] == (3, 1, [0.5, 0.0])
+    none = RV.pool_sentences(rows, words).where("n_known = 0").collect()
+    assert len(none) == 2 and all(r.embedding is None for r in none)

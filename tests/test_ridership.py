@@ -97,6 +97,17 @@ def test_models_beat_naive(spark, sf001):
     assert sum(r["mae_riders"] for r in m) < sum(r["naive_mae_riders"] for r in m)
 
 
+def test_one_model_of_bus_and_rail_beats_naive(spark, sf001, odd):
+    from tessera.plans import ridership_models as RM
+
+    found = {(r["split"], r["measure"]): r for r in RM.ridership_multitask_model(spark, sf001).collect()}
+    assert set(found) == {(s, m) for s in ("train", "valid") for m in ("bus", "rail")}
+    for measure in ("bus", "rail"):
+        r = found["valid", measure]
+        assert r["n_windows"] > 0 and r["mae_riders"] < r["naive_mae_riders"]
+    assert RM.ridership_multitask_model(spark, odd).count() == 4
+
+
 def test_sarima_recovers_planted_process():
     import numpy as np
 
