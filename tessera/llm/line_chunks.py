@@ -1,8 +1,9 @@
-"""Repeated passages of several lines, found as content-defined chunks.
+"""Repeated passages: several lines, or one long line, that occurred before.
 
-A rolling hash over the hashes of neighbouring lines says where a chunk ends, so the same
-passage is cut alike wherever it stands.  Chunks of two or more lines that occur again are
-compared byte by byte; every occurrence but the first is removed.
+Every line forms a chunk with the next one, and a long line also forms one by itself.  A
+repeated passage consists of chunks that all occurred before, so it is found from its first
+line to its last wherever it stands.  Chunks that occur again are compared byte by byte;
+every occurrence but the first is removed.
 """
 
 from __future__ import annotations
@@ -12,53 +13,82 @@ from hashlib import blake2b
 from itertools import pairwise
 
 import pandas as pd
-import xxhash
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from tessera.llm.marks import mark, marked
 from tessera.session import checkpointed
 
-ENDS = 3  # one pair of lines in this many ends a chunk
+LONG = 50  # a line of more words is a passage by itself
+DOCS = 100  # documents cut at a time, which bounds the memory for their chunks
+SPAN = StructType().add("start", IntegerType()).add("lines", IntegerType())
+LEFT = StructType().add("text", StringType()).add("removed", ArrayType(SPAN))
 
 
 def chunks(text: str) -> Iterator[tuple[int, int, str]]:
-    """(first line, lines, text) of each chunk of at least two lines, not all of them blank."""
+    """(first line, lines, text) of each long line, and of each line up to the next that is not blank."""
     lines = text.split("\n")
-    hashes = [xxhash.xxh64_intdigest(line) for line in lines]
-    rolled = (a * 31 + b for a, b in pairwise([0, *hashes]))
-    ends = [0, *(i + 1 for i, h in enumerate(rolled) if h % ENDS == 0)]
-    for start, end in pairwise([*ends, len(lines)]):
-        if end - start > 1 and (chunk := "\n".join(lines[start:end])).strip():
-            yield start, end - start, chunk
+    filled = [i for i, line in enumerate(lines) if line and not line.isspace()]
+    for i in filled:
+        if len(lines[i].split(None, LONG)) > LONG:
+            yield i, 1, lines[i]
+    for i, after in pairwise(filled):
+        yield i, after + 1 - i, "\n".join(lines[i : after + 1])
+
+
+def _digest(chunk: str) -> bytes:
+    return blake2b(chunk.encode(), digest_size=32).digest()
+
+
+def _hash(digest: bytes) -> int:
+    return int.from_bytes(digest[:8]) >> 1
+
+
+def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashes = [_hash(_digest(chunk)) for text in batch["text"] for _, _, chunk in chunks(text.as_py() or "")]
+        yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64())], ["hash"])
 
 
 def _cut(with_text: bool):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                (doc, start, lines, digest := blake2b(chunk.encode(), digest_size=32).digest(), int.from_bytes(digest[:8]) >> 1, chunk if with_text else None)
-                for doc, text in zip(batch["doc"], batch["text"]) for start, lines, chunk in chunks(text or "")
-            ]
-            yield pd.DataFrame(rows, columns=["doc", "start", "lines", "digest", "hash", "chunk"])
+            for part in (batch.slice(i, DOCS) for i in range(0, batch.num_rows, DOCS)):
+                rows = [(i, *chunk) for i, text in enumerate(part["text"]) for chunk in chunks(text.as_py() or "")]
+                at, start, lines, texts = zip(*rows) if rows else ((), (), (), ())
+                digests = [_digest(text) for text in texts]
+                columns = {
+                    "doc": part["doc"].take(pa.array(at, pa.int32())), "start": pa.array(start, pa.int32()), "lines": pa.array(lines, pa.int32()),
+                    "digest": pa.array(digests, pa.binary()), "hash": pa.array(map(_hash, digests), pa.int64()),
+                }
+                if with_text:
+                    columns["chunk"] = pa.array(texts, pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
 
-@F.pandas_udf(StringType())
-def _without(texts: pd.Series, removed: pd.Series) -> pd.Series:
-    """Texts without the lines of (start, lines) spans."""
+@F.pandas_udf(LEFT)
+def _without(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
+    """Texts without the lines of (start, lines) spans, and the spans with those that touch or overlap joined."""
     out = []
-    for text, spans in zip(texts, removed):
+    for text, spans in zip(texts, found):
         if spans is None:
-            out.append(text)
+            out.append((text, []))
             continue
+        joined = []
+        for start, end in sorted((s["start"], s["start"] + s["lines"]) for s in spans):
+            if joined and start <= joined[-1][1]:
+                joined[-1][1] = max(end, joined[-1][1])
+            else:
+                joined.append([start, end])
         lines = text.split("\n")
-        for start, n in sorted(((s["start"], s["lines"]) for s in spans), reverse=True):
-            del lines[start : start + n]
-        out.append("\n".join(lines))
-    return pd.Series(out, dtype=object)
+        borders = [0, *(x for span in joined for x in span), len(lines)]
+        kept = [line for a, b in zip(borders[::2], borders[1::2]) for line in lines[a:b]]
+        out.append(("\n".join(kept), [{"start": a, "lines": b - a} for a, b in joined]))
+    return pd.DataFrame(out, columns=["text", "removed"])
 
 
 def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -73,19 +103,19 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     doc = F.unhex(F.sha2(F.concat_ws("\n", F.col(id_col).cast("string"), F.col(text_col)), 256))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), doc.alias("row"))
     named = texts.select(F.struct(F.col("id").isNull().alias("none"), "id", "row").alias("doc"), "text")
-    schema = f"doc {named.schema['doc'].dataType.simpleString()}, start int, lines int, digest binary, hash long, chunk string"
+    schema = f"doc {named.schema['doc'].dataType.simpleString()}, start int, lines int, digest binary, hash long"
     place = F.struct("doc", "start")
-    again = lambda rows, *keys: rows.groupBy(*keys).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
 
-    found = named.mapInPandas(_cut(False), schema).drop("chunk").transform(checkpointed)
-    marks = mark(again(found, "digest", "hash"), 63)
-    compared = marked(named.mapInPandas(_cut(True), schema), marks, 63)
-    equal = again(compared, "digest", "chunk").select("digest", "first").transform(checkpointed)
+    again = named.select("text").mapInArrow(_hashes, "hash long").groupBy("hash").count().where("count > 1")
+    marks = mark(again, 63)
+    found = marked(named.mapInArrow(_cut(False), schema), marks, 63).drop("hash").transform(checkpointed)
+    compared = marked(named.mapInArrow(_cut(True), f"{schema}, chunk string"), marks, 63)
+    equal = compared.groupBy("digest", "chunk").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    equal = equal.select("digest", "first").transform(checkpointed)
     spans = found.join(equal, "digest").where(place != F.col("first")).groupBy(F.col("doc.row").alias("row"))
-    removed = spans.agg(F.collect_set(F.struct("start", "lines")).alias("removed")).transform(checkpointed)
-    return texts.join(removed, "row", "left").select(
-        F.col("id").alias(id_col), _without("text", "removed").alias(text_col),
-        F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.aggregate("removed", F.lit(0), lambda n, s: n + s["lines"]), F.lit(0)).cast("long").alias("removed_lines"),
-        F.coalesce("removed", F.array()).alias("removed"),
+    spans = spans.agg(F.collect_set(F.struct("start", "lines")).alias("found")).transform(checkpointed)
+    left = texts.join(spans, "row", "left").select("id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"), _without("text", "found").alias("left"))
+    return left.select(
+        F.col("id").alias(id_col), F.col("left.text").alias(text_col), "n_lines",
+        F.aggregate("left.removed", F.lit(0), lambda n, s: n + s["lines"]).cast("long").alias("removed_lines"), "left.removed",
     )

@@ -35,4 +35,26 @@ def test_a_shared_passage_goes_wherever_it_stands(spark):
     texts = ["\n".join([*(f"own {d} {i}" for i in range(d * 3)), *passage, f"end {d}"]) for d in range(6)]
     rows = {r.doc_id: r for r in check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))}
     assert rows[0].text == texts[0]
-    assert all(rows[d].removed_lines > 15 and f"end {d}" in rows[d].text and rows[d].text.count("own") == d * 3 for d in range(1, 6))
+    assert all(rows[d].removed_lines == 30 and f"end {d}" in rows[d].text and rows[d].text.count("own") == d * 3 for d in range(1, 6))
+
+
+def test_short_passages_go_whole(spark):
+    # Made-up lines: passages of 1 to 5 lines and 60 words, each inside two otherwise different texts.
+    texts, own = [], []
+    for n in range(1, 6):
+        passage = [" ".join(f"w{n}.{line}.{word}" for word in range(60 // n)) for line in range(n)]
+        for copy in "ab":
+            around = [f"own {copy} {n} {i}" for i in range(6)]
+            texts.append("\n".join([*around[:3], *passage, *around[3:]]))
+            own.append("\n".join(around))
+    rows = {r.doc_id: r for r in check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))}
+    for n in range(1, 6):
+        first, second = 2 * n - 2, 2 * n - 1
+        assert rows[first].text == texts[first] and rows[second].text == own[second]
+        assert [tuple(s) for s in rows[second].removed] == [(3, n)]
+
+
+def test_a_short_line_alone_stays(spark):
+    # Made-up texts that share one short line, followed by a blank one.
+    texts = [f"own {d}\nYes.\n\nother {d}" for d in range(4)]
+    assert [r.removed_lines for r in check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))] == [0] * 4
