@@ -2,8 +2,9 @@
 
 Rules judge the hosts and paths that they name.  Their verdicts also label the other pages
 of each host: paths become templates in which variable segments are wildcards, sibling
-templates with a like share of blocked pages are judged together, and a template whose pages
-are, smoothed, mostly blocked is rejected as a whole.
+templates with a like share of blocked pages are judged together, and a template is rejected
+as a whole if rules name enough of its pages and, smoothed, block most of them.  A segment
+that sets pages with a rule apart from those without is never a wildcard.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from tessera.session import checkpointed
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 RARE = 0.01  # a segment of fewer of its host's pages at that depth is variable
 PURITY = 0.8  # share of blocked pages from which a template is rejected
+ENOUGH = 0.2  # share of a template's pages that rules must name before it is rejected
 SURE = 1.96  # standard errors within which shares count as alike
 
 
@@ -41,10 +43,14 @@ RULES = (Rule("net", "/", True), Rule("example.net", "/en/", False), Rule("examp
 def _templates(paths: DataFrame) -> DataFrame:
     """(host, path, template, branch): the path with ``*`` for variable segments, and the template without its last segment."""
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    nodes = paths.select("host", "path", "pages", F.posexplode_outer(segments).alias("depth", "segment"))
-    level = nodes.groupBy("host", "depth").agg(F.sum("pages").alias("all"))
-    fixed = nodes.where(~F.col("segment").rlike("[0-9]")).groupBy("host", "depth", "segment").agg(F.sum("pages").alias("own"))
-    fixed = fixed.join(level, ["host", "depth"]).where(F.col("own") >= F.col("all") * RARE).select("host", "depth", "segment", F.col("segment").alias("kept"))
+    nodes = paths.select("host", "path", "pages", "labelled", F.posexplode_outer(segments).alias("depth", "segment"))
+    named = F.count_if(F.col("labelled") > 0) / F.count("*")
+    level = nodes.groupBy("host", "depth").agg(F.sum("pages").alias("all"), named.alias("share"))
+    own = nodes.groupBy("host", "depth", "segment").agg(F.sum("pages").alias("own"), F.count("*").alias("paths"), named.alias("named"))
+    word, several = ~F.col("segment").rlike("[0-9]"), F.col("paths") > 1  # a single path always has a rule or none, which tells nothing
+    apart = several & (F.abs(F.col("named") - F.col("share")) > SURE * F.sqrt(F.col("share") * (1 - F.col("share")) / F.col("paths")))
+    fixed = own.where(word | several).join(level, ["host", "depth"]).where((word & (F.col("own") >= F.col("all") * RARE)) | apart)
+    fixed = fixed.select("host", "depth", "segment", F.col("segment").alias("kept"))
     part = F.struct("depth", F.when(F.col("segment").isNotNull(), F.coalesce("kept", F.lit("*"))).alias("part"))
     whole = nodes.join(fixed.transform(checkpointed), ["host", "depth", "segment"], "left").groupBy("host", "path").agg(F.array_sort(F.collect_list(part)).alias("parts"))
     parts = F.transform("parts", lambda p: p["part"])
@@ -54,7 +60,8 @@ def _templates(paths: DataFrame) -> DataFrame:
 def _rejected(paths: DataFrame) -> DataFrame:
     """(host, path) of all paths whose template is rejected."""
     labelled = paths.join(_templates(paths), ["host", "path"])
-    leaves = labelled.groupBy("host", "branch", "template").agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled")).where("labelled > 0")
+    sums = [F.sum(c).alias(c) for c in ("blocked", "labelled", "pages")]
+    leaves = labelled.groupBy("host", "branch", "template").agg(*sums).where("labelled > 0")
     around = leaves.groupBy("host", "branch").agg((F.sum("blocked") / F.sum("labelled")).alias("share"))
     error = F.sqrt(F.col("share") * (1 - F.col("share")) / F.col("labelled"))
     alike = F.abs(F.col("blocked") / F.col("labelled") - F.col("share")) <= SURE * error
@@ -62,7 +69,7 @@ def _rejected(paths: DataFrame) -> DataFrame:
     leaves = leaves.transform(checkpointed)
     purity = (F.sum("blocked") + 1) / (F.sum("labelled") + 2)
     bad = leaves.groupBy("host", "branch", "merged").agg(purity.alias("purity")).where(F.col("purity") >= PURITY)
-    bad = leaves.join(bad, ["host", "branch", "merged"]).select("host", "template")
+    bad = leaves.where(F.col("labelled") >= F.col("pages") * ENOUGH).join(bad, ["host", "branch", "merged"]).select("host", "template")
     return labelled.join(bad, ["host", "template"], "left_semi").select("host", "path")
 
 

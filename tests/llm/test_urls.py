@@ -50,3 +50,21 @@ def test_templates_judge_the_pages_that_no_rule_names(spark, bad, verdict):
     by_id = {r.page_id: r.verdict for r in rows}
     assert {by_id[i] for i in range(40, 140)} == {verdict}
     assert by_id[140] == by_id[141] == "allow"
+
+
+@pytest.mark.parametrize("named, clean, named_pages, clean_pages", [("de", "fr", 50, 60), ("de", "fr", 5, 6), ("v1", "v2", 50, 60)])
+def test_small_sections_without_a_rule_stay(spark, named, clean, named_pages, clean_pages):
+    # Made-up host: nearly all pages are in one section, and a rule blocks one of two small ones.
+    sizes = {"en": 10_000, named: named_pages, clean: clean_pages}
+    urls = [f"http://big.example/{section}/{i}" for section, n in sizes.items() for i in range(n)]
+    rows = url_verdicts(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), [Rule("big.example", f"/{named}/", True)]).collect()
+    assert {r.path.split("/")[1] for r in rows if r.verdict == "block"} == {named}
+    assert sum(r.verdict == "block" for r in rows) == named_pages
+
+
+def test_few_named_pages_do_not_judge_a_template(spark):
+    # Made-up shop: rules block 20 of 1,000 numbered pages.
+    rules = [Rule("shop.example", f"/buy/{i}", True) for i in range(1000, 1020)]
+    urls = [f"http://shop.example/buy/{i}" for i in range(1000, 2000)]
+    rows = url_verdicts(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert sum(r.verdict == "block" for r in rows) == 20
