@@ -72,11 +72,19 @@ def forward(model: Model, rows: list[np.ndarray], first: np.ndarray) -> tuple[np
     return total, state, steps, table
 
 
-def expected_counts(model: Model, rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch counts of starts, steps and emissions over some sequences."""
-    rows = sorted(rows, key=len, reverse=True)
+def expected_counts(model: Model, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Baum-Welch counts of starts, steps and emissions over some sequences.
+
+    Long texts are read in stretches side by side.  A later stretch begins with the last word
+    of the one before, so that the step between them counts; that word and its state do not
+    count again.
+    """
+    cuts = [(text[max(at - 1, 0) : at + STRETCH], at > 0) for text in texts for at in range(0, len(text), STRETCH)]
+    cuts.sort(key=lambda cut: -len(cut[0]))
+    rows, later = [row for row, _ in cuts], np.array([inner for _, inner in cuts])
+    within = model.start @ np.linalg.matrix_power(model.step, STRETCH)
     model = Model(*(p.astype(np.float32) for p in (model.start, model.step, model.emit)))
-    _, _, ahead, table = forward(model, rows, np.tile(model.start, (len(rows), 1)))
+    _, _, ahead, table = forward(model, rows, np.where(later[:, None], within.astype(np.float32), model.start))
     steps, emitted = np.zeros(model.step.shape), np.zeros(model.emit.shape)
     groups, shares, back, ones = [], [], None, np.ones(len(model.start), np.float32)
     for t in range(len(ahead) - 1, -1, -1):
@@ -93,6 +101,7 @@ def expected_counts(model: Model, rows: list[np.ndarray]) -> tuple[np.ndarray, n
         groups.append(table[t, :n])
         shares.append(share)
         back = behind
+    shares[-1][later] = 0
     groups, every = np.concatenate(groups), np.concatenate(shares)
     for k in range(len(model.start)):
         emitted[:, k] = np.bincount(groups, every[:, k], len(emitted))
@@ -162,11 +171,6 @@ def _most_frequent(counts: DataFrame) -> DataFrame:
     return counts.where(size >= least) if least is not None else counts.limit(0)
 
 
-def _stretches(text: bytes | None, groups: dict[bytes, int]) -> list[np.ndarray]:
-    ids = group_ids(_tokens(text), groups)
-    return np.split(ids, range(STRETCH, len(ids), STRETCH))
-
-
 def _train(texts: DataFrame, groups: dict[bytes, int], common: np.ndarray, passes: int, share: float) -> Model:
     """Passes of Baum-Welch over all texts, after first guesses from a ``share`` of the texts of up to 64 KB."""
     context = texts.sparkSession.sparkContext
@@ -174,7 +178,7 @@ def _train(texts: DataFrame, groups: dict[bytes, int], common: np.ndarray, passe
     noise = random.gamma(1.0, size=(len(common), STATES)) * common[:, None]
     model = reestimated(np.ones(STATES), np.eye(STATES) * 50 * STATES, noise * 1e6, common)
     first = texts.where(F.length("text") < 1 << 16).where(F.rand(0) < share).collect()
-    rows = [s for r in first for s in _stretches(r.text, groups)]
+    rows = [group_ids(_tokens(r.text), groups) for r in first]
     for _ in range(15 if rows else 0):
         model = reestimated(*expected_counts(model, rows), common)
     for _ in range(passes):
@@ -189,8 +193,8 @@ def _train(texts: DataFrame, groups: dict[bytes, int], common: np.ndarray, passe
 
             for batch in batches:
                 for text in batch["text"]:
-                    rows += (new := _stretches(text, shared.value))
-                    held += sum(map(len, new))
+                    rows.append(group_ids(_tokens(text), shared.value))
+                    held += len(rows[-1])
                     if held >= TOKENS:
                         sums, rows, held = added(rows), [], 0
             if rows:

@@ -47,6 +47,22 @@ def test_expected_counts_weigh_all_state_paths():
         assert whole - one == pytest.approx(expected)
 
 
+def test_stretches_count_every_word_and_step_once(monkeypatch):
+    monkeypatch.setattr(markov, "STRETCH", 3)
+    texts = [np.array(t) for t in ([1, 2, 2, 1, 2, 1, 1, 0], [0], [2, 1, 0], [1, 1, 2, 0])]
+    starts, steps, emitted = expected_counts(random_model(2, 3), texts)
+    assert (starts.sum(), steps.sum()) == pytest.approx((4, 12))
+    assert emitted.sum(1) == pytest.approx(np.bincount(np.concatenate(texts)))
+
+
+def test_starts_are_learned_from_the_starts_of_texts(spark):
+    # Made-up texts: each starts with a word that never follows, then goes on for several stretches.
+    texts = spark.createDataFrame([("a " + "b " * 600,)] * 400, "text string").selectExpr("cast(text as binary) as text")
+    common = np.array([400, 400, 240_000]) / 240_800
+    model = markov._train(texts, {markov.END: 0, b"a": 1, b"b": 2}, common, passes=2, share=1.0)
+    assert model.start @ model.emit[1] > 0.5
+
+
 def test_training_raises_the_likelihood():
     true, guess = random_model(3, 40, 1), random_model(3, 40, 2)
     random, texts = np.random.default_rng(3), []
