@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, exact_dedup, language, licenses, line_chunks, markov, mixing, nearest, simhash, urls
+from tessera.llm import bpe, exact_dedup, language, licenses, line_chunks, markov, mixing, nearest, phrases, set_join, simhash, urls, whitening
 from tessera.session import read_table
 
 
@@ -82,3 +82,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of several lines that an earlier document has too."""
     return line_chunks.without_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    return whitening.whitened(read_table(spark, data_dir, "embeddings"), k=32)
+
+
+def similar_shingle_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its group of texts that share 90 % of their three-word shingles."""
+    return set_join.near_sets(read_table(spark, data_dir, "documents"), shingle=3, percent=90)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
