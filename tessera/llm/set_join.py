@@ -22,8 +22,9 @@ from tessera.llm.graph import components
 from tessera.llm.marks import mark, marked
 from tessera.session import checkpointed
 
-CELL_BITS = 20  # shingles are counted in 2**20 cells by their hash; the counts only set the order
+CELL_BITS = 22  # shingles are counted in 2**22 cells by their hash; the counts only set the order
 CELL_PARTS = 64
+FEW = 32  # groups that share a token and are compared pair by pair
 MEMBERS = 1024  # sets that are compared with each other at once
 ENTRIES = 1 << 22  # shingles that they have together, and those of one task
 COLUMNS = 8192
@@ -197,6 +198,27 @@ def _compare(percent: int):
     return run
 
 
+def _candidates(groups: DataFrame, percent: int) -> DataFrame:
+    """(token, g, n, sets): the first tokens of the groups that may have a partner, in themselves or in another group.
+
+    Where few groups share a token, their pairs are listed and judged by size and by the
+    number of first tokens that they share.  Groups that meet at a frequent token all stay.
+    """
+    hashed = F.xxhash64("token").bitwiseAND(F.lit(2**63 - 1)).alias("hash")
+    entries = groups.select("g", "sets", "n", F.array_max("first").alias("last"), F.explode("first").alias("token"))
+    shared = entries.groupBy("token").agg(F.count("*").alias("met"), F.sum("sets").alias("all")).where(F.col("all") > 1).drop("all").transform(checkpointed)
+    entries = marked(entries.select("*", hashed), mark(shared.select(hashed), 63), 63).drop("hash").join(shared, "token").transform(checkpointed)
+
+    a, b = (entries.where(F.col("met") <= FEW).select("token", *[F.col(c).alias(c + side) for c in ("g", "n", "last")]) for side in "ab")
+    fits = 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
+    pairs = a.join(b, "token").where(F.col("ga") < F.col("gb")).where(fits).groupBy("ga", "gb", "na", "nb", "lasta", "lastb").agg(F.count("*").alias("common"))
+    size = F.when(F.col("lasta") <= F.col("lastb"), F.col("na")).otherwise(F.col("nb"))
+    most = F.col("common") + F.ceil(size * percent / 100) - 1
+    pairs = pairs.where((100 + percent) * most >= percent * (F.col("na") + F.col("nb"))).select(F.explode(F.array("ga", "gb")).alias("g"))
+    stay = entries.where((F.col("met") > FEW) | (F.col("sets") > 1)).select("g").unionByName(pairs).distinct()
+    return entries.join(stay, "g").select("token", "g", "n", "sets").transform(checkpointed)
+
+
 def near_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, percent: int = 90) -> DataFrame:
     """(id, n_shingles, component_id, n_links): one row per row of ``docs``.
 
@@ -223,8 +245,8 @@ def near_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
     groups = nodes.groupBy("g1", "g2").agg(F.count("*").alias("sets"), F.first("n").alias("n"), F.first("first").alias("first"))
     groups = groups.withColumn("g", F.monotonically_increasing_id()).transform(checkpointed)
 
+    entries = _candidates(groups, percent)
     # Tokens with the same groups give the same candidates: the first of them stands for all.
-    entries = groups.select("g", "sets", "n", F.explode("first").alias("token"))
     postings = entries.groupBy("token").agg(
         F.sum("sets").alias("sets"), F.sum(F.col("sets") * F.col("n")).alias("entries"),
         F.bit_xor(F.xxhash64("g")).alias("x"), F.bit_xor(F.xxhash64("g", F.lit(1))).alias("y"),

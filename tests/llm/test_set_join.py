@@ -49,9 +49,10 @@ def test_documents_agree_with_brute_force(spark, tiny):
     check(spark.read.parquet(f"{tiny}/documents.parquet"))
 
 
-@pytest.mark.parametrize("members", [4, 1024])
-def test_edited_copies_in_whole_and_cut_buckets(spark, monkeypatch, members):
+@pytest.mark.parametrize("members, few", [(4, 1), (1024, 32), (1024, 1000)])
+def test_edited_copies_in_whole_and_cut_buckets(spark, monkeypatch, members, few):
     monkeypatch.setattr(set_join, "MEMBERS", members)
+    monkeypatch.setattr(set_join, "FEW", few)
     rng = np.random.default_rng(5)
     rows = []
     for i in range(160):  # texts made up for the test: edits of three base texts, close to the limit of similarity
