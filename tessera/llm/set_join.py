@@ -199,24 +199,35 @@ def _compare(percent: int):
 
 
 def _candidates(groups: DataFrame, percent: int) -> DataFrame:
-    """(token, g, n, sets): the first tokens of the groups that may have a partner, in themselves or in another group.
+    """(token, g, n, sets): groups by the tokens at which they may meet a partner, in themselves or in another group.
 
-    Where few groups share a token, their pairs are listed and judged by size and by the
-    number of first tokens that they share.  Groups that meet at a frequent token all stay.
+    Where few groups share a token, their pairs are listed, judged by size and by the number
+    of first tokens that they share, and meet at the first of these.  At a frequent token all
+    groups meet, save those whose tokens before it would already rule out any partner.
     """
     hashed = F.xxhash64("token").bitwiseAND(F.lit(2**63 - 1)).alias("hash")
-    entries = groups.select("g", "sets", "n", F.array_max("first").alias("last"), F.explode("first").alias("token"))
-    shared = entries.groupBy("token").agg(F.count("*").alias("met"), F.sum("sets").alias("all")).where(F.col("all") > 1).drop("all").transform(checkpointed)
+    entries = groups.select("g", "sets", "n", F.array_max("first").alias("last"), F.posexplode("first").alias("at", "token"))
+    shared = entries.groupBy("token").agg(F.count("*").alias("met"), F.min("n").alias("least"), F.sum("sets").alias("all"))
+    shared = shared.where(F.col("all") > 1).drop("all").transform(checkpointed)
     entries = marked(entries.select("*", hashed), mark(shared.select(hashed), 63), 63).drop("hash").join(shared, "token").transform(checkpointed)
 
     a, b = (entries.where(F.col("met") <= FEW).select("token", *[F.col(c).alias(c + side) for c in ("g", "n", "last")]) for side in "ab")
     fits = 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
-    pairs = a.join(b, "token").where(F.col("ga") < F.col("gb")).where(fits).groupBy("ga", "gb", "na", "nb", "lasta", "lastb").agg(F.count("*").alias("common"))
+    pairs = a.join(b, "token").where(F.col("ga") < F.col("gb")).where(fits)
+    pairs = pairs.groupBy("ga", "gb", "na", "nb", "lasta", "lastb").agg(F.count("*").alias("common"), F.min("token").alias("token"))
     size = F.when(F.col("lasta") <= F.col("lastb"), F.col("na")).otherwise(F.col("nb"))
     most = F.col("common") + F.ceil(size * percent / 100) - 1
-    pairs = pairs.where((100 + percent) * most >= percent * (F.col("na") + F.col("nb"))).select(F.explode(F.array("ga", "gb")).alias("g"))
-    stay = entries.where((F.col("met") > FEW) | (F.col("sets") > 1)).select("g").unionByName(pairs).distinct()
-    return entries.join(stay, "g").select("token", "g", "n", "sets").transform(checkpointed)
+    # If both share frequent tokens too, those are not counted here.
+    frequent = entries.where(F.col("met") > FEW).select("g").distinct().withColumn("more", F.lit(True))
+    for side in "ab":
+        pairs = pairs.join(frequent.select(F.col("g").alias("g" + side), F.col("more").alias("more" + side)), "g" + side, "left")
+    enough = ((100 + percent) * most >= percent * (F.col("na") + F.col("nb"))) | (F.col("morea") & F.col("moreb"))
+    pairs = pairs.where(enough).select("token", F.explode(F.array("ga", "gb")).alias("g"))
+    smallest = F.greatest("least", F.ceil(F.col("n") * percent / 100))
+    before = F.col("at") <= F.col("n") - F.ceil(percent * (smallest + F.col("n")) / (100 + percent))
+    meet = entries.where((F.col("met") > FEW) | (F.col("sets") > 1)).where(before).select("token", "g")
+    meet = meet.unionByName(pairs).distinct()
+    return meet.join(groups.select("g", "n", "sets"), "g").select("token", "g", "n", "sets").transform(checkpointed)
 
 
 def near_sets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, percent: int = 90) -> DataFrame:
