@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.models.linear import LinearModel, fit_huber, fit_linear
+from tessera.models.random_features import fit_outputs
 from tessera.operators.metrics import huber
 from tessera.plans.housing import housing_csv_ingest
-from tessera.session import scratch_path
+from tessera.session import checkpointed, scratch_path
 
 SPLITS = ["train", "valid", "test"]
 
@@ -141,6 +142,33 @@ def housing_nonlinear_fit(spark: SparkSession, data_dir: str, seed: int = 42) ->
     )
 
 
+# ---------------------------------------------------------------- two outputs
+def housing_two_output_fit(spark: SparkSession, data_dir: str, units: int = 64, seed: int = 42) -> DataFrame:
+    """Errors of a model with a main output, which sees all features, and an auxiliary one, which sees the deep ones.
+
+    Both are fitted to y and to its logarithm from the same sums, on train rows; the penalty is
+    chosen on valid rows.  Predictions of the logarithm are turned back by exp.
+    """
+    parsed = housing_csv_ingest(spark, data_dir)
+    linear = fit_housing_linear(parsed)
+    rows = parsed.select("split", "y", linear.standardized("features").alias("x"), linear.predict("features").alias("p")).transform(checkpointed)
+    inputs = {"main": list(range(len(linear.means))), "aux": DEEP}
+    targets = {"plain": F.col("y"), "log": F.when(F.col("y") > 0, F.log("y"))}
+    model = fit_outputs(rows, "x", inputs, targets, "split", units, seed)
+    scored = rows.where(F.col("split").isin("valid", "test")).withColumn("found", model.predict("x"))
+    square = lambda predicted: F.avg((F.col("y") - predicted) ** 2)
+    back = {"plain": lambda p: p, "log": F.exp}
+    found = [
+        scored.groupBy("split").agg(
+            F.lit(target).alias("target"), F.count("*").alias("n_rows"), square(turned(F.col(f"found.main_{target}"))).alias("main_mse"),
+            square(turned(F.col(f"found.aux_{target}"))).alias("aux_mse"), square(F.col("p")).alias("linear_mse"),
+        )
+        for target, turned in back.items()
+    ]
+    loss = 0.9 * F.col("main_mse") + 0.1 * F.col("aux_mse")
+    return found[0].unionByName(found[1]).select("split", "target", "n_rows", "main_mse", "aux_mse", loss.alias("loss"), "linear_mse")
+
+
 # ---------------------------------------------------------------- tuning
 def _gbt_trial(x: DataFrame, params: dict, seed: int) -> tuple[float, object]:
     gbt = GBTRegressor(featuresCol="xv", labelCol="y", maxIter=params["n_neurons"], maxDepth=params["n_hidden"] + 1,

@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.models.seasonal import fit_seasonal
 from tessera.plans.ridership import (
     EVAL_END,
     EVAL_START,
@@ -21,6 +22,8 @@ from tessera.plans.ridership import (
     multitask_windows,
     supervised_windows,
 )
+from tessera.session import scratch_path
+from tessera.tables import stored
 
 RIDERS = 1_000_000.0
 
@@ -165,3 +168,41 @@ def ridership_sarima_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.when(ok, F.abs(F.col("forecast") - F.col("actual")))).alias("mae"),
         F.avg(F.when(ok & F.col("naive").isNotNull(), F.abs(F.col("naive") - F.col("actual")))).alias("naive_mae"),
     )
+
+
+# ---------------------------------------------------------------- seasonal forecast
+def seasonal_forecast(series: DataFrame, start: str, end: str, horizon: int = 14) -> DataFrame:
+    """(route, measure, service_date, forecast, phi, theta): the ``horizon`` days after ``end`` for bus and rail.
+
+    Every route and measure has its own model of the days from ``start`` to ``end``; missing
+    days are skipped, not filled.  A task holds one route's days between the two dates.
+    """
+    first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    length = (last - first).days + 1
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        at = [(day - first).days for day in rows["service_date"]]
+        for measure in ("bus", "rail"):
+            values = np.full(length, np.nan)
+            values[at] = rows[measure].astype(float)
+            found = fit_seasonal(values, horizon)
+            for i, value in enumerate(found.forecast):
+                day = last + dt.timedelta(days=i + 1)
+                out.append((rows["route"].iloc[0], measure, day, None if np.isnan(value) else value, found.phi, found.theta))
+        return pd.DataFrame(out, columns=["route", "measure", "service_date", "forecast", "phi", "theta"]).astype(object).where(lambda c: c.notna(), None)
+
+    days = series.where(F.col("service_date").between(first, last)).select("route", "service_date", "bus", "rail")
+    return days.groupBy("route").applyInPandas(fit, "route string, measure string, service_date date, forecast double, phi double, theta double")
+
+
+def ridership_seasonal_forecast(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The first two weeks of June 2019 for every route, forecast from the months before, beside what came.
+
+    The forecasts are stored as a table at ``folder``, by default a new one in the shared folder.
+    """
+    clean = clean_series(spark, data_dir)
+    actual = clean.select("route", "service_date", F.expr("stack(2, 'bus', bus, 'rail', rail) as (measure, actual)"))
+    forecast = seasonal_forecast(clean, "2019-01-01", "2019-05-31").join(actual, ["route", "measure", "service_date"], "left")
+    forecast = forecast.select("route", "measure", "service_date", "forecast", "actual", "phi", "theta")
+    return stored(forecast, folder or scratch_path(spark, "seasonal-forecast"))
