@@ -2,7 +2,7 @@
 
 Every word position is an edge: the phrase of up to four words that starts there, leading
 from the phrase's first words to its last ones.  An edge is shorter where a piece of text
-ends, or where no frequent pair of words goes on.  Edges that always follow each other form
+ends, or where no frequent pair or triple of words goes on.  Edges that always follow each other form
 one path, which leaves a task as a single row.  Adding up the edges that leave a shorter
 phrase, with the shorter edges that end in it, gives that phrase's count.
 """
@@ -52,12 +52,27 @@ def _upper(hashes: np.ndarray) -> np.ndarray:
     return mix(hashes) >> np.uint64(1)
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, _, _, words, _, pairs in _lang_words(batch):
-            for hashes in (words.hash, pairs[pairs > 0]):
-                found, counts = np.unique(_upper(hashes), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["hash", "n"])
+def _triples(words: Words, pairs: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each word and the next may be a frequent pair, and a hash for it and the next two; 0 unless both pairs may be."""
+    on = (pairs > 0) & held(_upper(pairs), frequent, 63)
+    triples = np.zeros(len(on), np.uint64)
+    at = np.flatnonzero(on[:-1] & on[1:])
+    triples[at] = mix(pairs[at] + np.uint64(2)) + words.hash[at + 2] | np.uint64(1)
+    return on, triples
+
+
+def _counted(frequent: np.ndarray | None):
+    """Hashes of words and pairs with their counts; those of triples if the frequent pairs are known."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, _, words, _, pairs in _lang_words(batch):
+                triples = () if frequent is None else _triples(words, pairs, frequent)[1]
+                for hashes in (words.hash, pairs[pairs > 0]) if frequent is None else (triples[triples > 0],):
+                    found, counts = np.unique(_upper(hashes), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["hash", "n"])
+
+    return run
 
 
 def _same(values: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -86,7 +101,7 @@ def paths(edge: np.ndarray, goes_on: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at[first], length[first], np.diff(starts, append=len(edge))[edge[at[first]]]
 
 
-def _graph(frequent: np.ndarray):
+def _graph(frequent: np.ndarray, frequent_triples: np.ndarray):
     """Paths of the phrases that may be frequent, and each language's number of words as a path without text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,20 +112,26 @@ def _graph(frequent: np.ndarray):
                     [batch["lang"].slice(row, len(per_text)), pa.nulls(len(per_text), pa.string()), pa.array(per_text * 0), pa.array(per_text)],
                     ["lang", "path", "edges", "n"],
                 )
-                on = (pairs > 0) & held(_upper(pairs), frequent, 63)
+                on, triples = _triples(words, pairs, frequent)
+                three = (triples > 0) & held(_upper(triples), frequent_triples, 63)
                 kept = on | held(_upper(words.hash), frequent, 63)
                 kept[1:] |= on[:-1]
                 at = np.flatnonzero(kept)
                 if not len(at):
                     continue
-                # The edge at a word goes on for as long as pairs may be frequent.
-                more, edge, size = np.ones(len(at), bool), words.hash[at], np.ones(len(at), np.int64)
-                for i in range(1, LONGEST):
-                    more &= on[np.minimum(at + i - 1, len(on) - 1)]
+                # The edge at a word goes on for as long as pairs and triples may be frequent.
+                four = three.copy()
+                four[:-1] &= three[1:]
+                edge, size = words.hash[at], np.ones(len(at), np.int64)
+                for i, more in enumerate((on, three, four), 1):
+                    more = more[at]
                     edge = np.where(more, mix(edge + np.uint64(i)) + words.hash[np.minimum(at + i, len(on) - 1)], edge)
                     size += more
                 _, edge = np.unique(edge, return_inverse=True)
-                first, edges, n = paths(edge, on[at])
+                # A path ends where a pair follows that makes no triple: all its phrases reach up to four words or its end.
+                goes_on = on.copy()
+                goes_on[:-1] &= three[:-1] | ~on[1:]
+                first, edges, n = paths(edge, goes_on[at])
                 last = at[first + edges - 1] + size[first + edges - 1] - 1
                 low = words.start[at[first]]
                 high = np.minimum(np.append(words.start, len(data))[last + 1], borders[text[last] + 1])
@@ -133,8 +154,13 @@ def phrase_counts(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
 
     ``texts`` has columns lang and text (binary).
     """
-    hashes = texts.mapInArrow(_counted, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    graph = texts.mapInArrow(_graph(bits(mark(hashes, 63))), "lang string, path string, edges long, n long").transform(checkpointed)
+
+    def frequent(pairs: np.ndarray | None = None) -> np.ndarray:
+        hashes = texts.mapInArrow(_counted(pairs), "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+        return bits(mark(hashes.where(F.col("n") >= least), 63))
+
+    pairs = frequent()
+    graph = texts.mapInArrow(_graph(pairs, frequent(pairs)), "lang string, path string, edges long, n long").transform(checkpointed)
     totals = graph.where("path is null").groupBy("lang").agg(F.sum("n").alias("n"))
     split = graph.where("path is not null").select("lang", "n", "edges", F.split("path", "[ \t]+").alias("words"))
     edges = split.select("lang", "n", "words", F.explode(F.sequence(F.lit(1), F.col("edges").cast("int"))).alias("at"))
