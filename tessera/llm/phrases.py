@@ -61,14 +61,22 @@ def _triples(words: Words, pairs: np.ndarray, frequent: np.ndarray) -> tuple[np.
     return on, triples
 
 
+def _either(on: np.ndarray) -> np.ndarray:
+    """Which words are in a pair, given those that begin one."""
+    return on | np.concatenate([[False], on[:-1]])
+
+
 def _counted(frequent: np.ndarray | None):
-    """Hashes of words and pairs with their counts; those of triples if the frequent pairs are known."""
+    """Hashes of pairs with their counts; once the frequent pairs are known, those of triples and of the words in such pairs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, _, words, _, pairs in _lang_words(batch):
-                triples = () if frequent is None else _triples(words, pairs, frequent)[1]
-                for hashes in (words.hash, pairs[pairs > 0]) if frequent is None else (triples[triples > 0],):
+                wanted = [pairs[pairs > 0]]
+                if frequent is not None:
+                    on, triples = _triples(words, pairs, frequent)
+                    wanted = [triples[triples > 0], words.hash[_either(on)]]
+                for hashes in wanted:
                     found, counts = np.unique(_upper(hashes), return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["hash", "n"])
 
@@ -101,7 +109,7 @@ def paths(edge: np.ndarray, goes_on: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at[first], length[first], np.diff(starts, append=len(edge))[edge[at[first]]]
 
 
-def _graph(frequent: np.ndarray, frequent_triples: np.ndarray):
+def _graph(frequent: np.ndarray, parts: np.ndarray):
     """Paths of the phrases that may be frequent, and each language's number of words as a path without text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,9 +121,8 @@ def _graph(frequent: np.ndarray, frequent_triples: np.ndarray):
                     ["lang", "path", "edges", "n"],
                 )
                 on, triples = _triples(words, pairs, frequent)
-                three = (triples > 0) & held(_upper(triples), frequent_triples, 63)
-                kept = on | held(_upper(words.hash), frequent, 63)
-                kept[1:] |= on[:-1]
+                three = (triples > 0) & held(_upper(triples), parts, 63)
+                kept = _either(on) | held(_upper(words.hash), parts, 63)
                 at = np.flatnonzero(kept)
                 if not len(at):
                     continue
@@ -163,11 +170,11 @@ def phrase_counts(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     graph = texts.mapInArrow(_graph(pairs, frequent(pairs)), "lang string, path string, edges long, n long").transform(checkpointed)
     totals = graph.where("path is null").groupBy("lang").agg(F.sum("n").alias("n"))
     split = graph.where("path is not null").select("lang", "n", "edges", F.split("path", "[ \t]+").alias("words"))
-    edges = split.select("lang", "n", "words", F.explode(F.sequence(F.lit(1), F.col("edges").cast("int"))).alias("at"))
-    edges = edges.groupBy("lang", F.slice("words", F.col("at"), LONGEST).alias("words")).agg(F.sum("n").alias("n"))
-    # What flows out of a shorter phrase, or ends in it, is its count.
-    shorter = edges.select("lang", "n", "words", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("size"))
-    counts = shorter.groupBy("lang", _words(1, F.col("size")).alias("phrase"), "size").agg(F.sum("n").alias("f"))
+    edges = split.select("n", "lang", "words", F.explode(F.sequence(F.lit(1), F.col("edges").cast("int"))).alias("at"))
+    # A phrase's count is what flows out of it, by longer edges that begin with it, and what ends in it.
+    reach = F.least(F.lit(LONGEST), F.size("words") - F.col("at") + 1)
+    shorter = edges.select("n", "lang", "words", "at", F.explode(F.sequence(F.lit(1), reach)).alias("size"))
+    counts = shorter.groupBy("lang", _words(F.col("at"), F.col("size")).alias("phrase"), "size").agg(F.sum("n").alias("f"))
     return counts.where(F.col("f") >= least).transform(checkpointed), totals
 
 
