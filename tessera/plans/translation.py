@@ -126,9 +126,15 @@ def repeat_and_batch(spark: SparkSession, data_dir: str, repeats: int = 3, batch
 
 
 def corrupt_rows(pairs: DataFrame, seed: int = SEED) -> DataFrame:
-    """Each source as a positive (1.0) and a copy with one code point replaced from the alphabet as a negative (0.0)."""
+    """Each source as a positive (1.0) and a copy with one code point replaced from the alphabet as a negative (0.0).
+
+    Without pairs there are no rows.
+    """
     cps = pairs.select("pair_id", codepoints(F.col("source")).alias("_c"))
     alphabet = sorted(r.c for r in cps.select(F.explode("_c").alias("c")).distinct().collect())  # at most all of Unicode
+    positives = pairs.select("pair_id", F.lit(1.0).alias("label"), F.col("source").alias("text"))
+    if pairs.isEmpty():
+        return positives
     if len(alphabet) < 2:
         raise ValueError("need at least two distinct characters")
     a = F.lit(alphabet)
@@ -139,8 +145,7 @@ def corrupt_rows(pairs: DataFrame, seed: int = SEED) -> DataFrame:
     d = d.withColumn("_rep", F.element_at(a, F.when(j < F.col("_oi"), j).otherwise(j + 1) + 1))
     changed = F.concat(F.slice("_c", 1, F.col("_pos")), F.array("_rep"), F.slice("_c", F.col("_pos") + 2, F.size("_c")))
     neg = d.select("pair_id", F.lit(0.0).alias("label"), from_codepoints(changed).alias("text"))
-    posi = pairs.select("pair_id", F.lit(1.0).alias("label"), F.col("source").alias("text"))
-    return posi.unionByName(neg)
+    return positives.unionByName(neg)
 
 
 def corrupt_negatives(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

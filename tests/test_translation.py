@@ -62,3 +62,7 @@ def test_targets_and_pairs(spark, sf001):
         assert all(s == 1 for s in r["segment"][seps[0] + 1 : seps[1] + 1])
     m = TR.message_columns(spark, sf001).join(TR.sentence_pair_ingest(spark, sf001), "pair_id")
     assert m.where("name <> source OR email[0] <> target OR size(email) <> 1").count() == 0
+
+
+def test_no_pairs_give_no_corruptions(spark):
+    assert TR.corrupt_rows(spark.createDataFrame([], "pair_id long, source string")).collect() == []
