@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF
+from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, SQLTransformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
-from tessera.functions.text import standardize_tokens
-from tessera.plans.reviews import VOCAB_SIZE, review_split_load, review_tfidf, review_vocabulary
-from tessera.session import scratch_path
-from tessera.tables import write_version
+from tessera.functions.text import ASCII_PUNCT_CLASS, LOWER_ASCII, UPPER_ASCII, standardize_tokens
+from tessera.operators.matrices import gram, times
+from tessera.operators.text import row_key
+from tessera.plans.reviews import VOCAB_SIZE, distinct_reviews, labelled_parts, review_split_load, review_tfidf, review_vocabulary, tfidf_cells
+from tessera.session import checkpointed, scratch_path
+from tessera.tables import stored, write_version
 
 DENSE_COLS = 4
 
@@ -26,15 +29,49 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_matrix_product(spark: SparkSession, data_dir: str, cols: int = DENSE_COLS) -> DataFrame:
     """Sparse (review x token) weights times a dense (token x cols) matrix with value ((id + 1)(c + 2) mod 7) - 3.
 
-    The dense matrix is a function of the token id, so each cell contributes its row of
-    the product directly; one aggregate per review sums the contributions.
+    A review whose tokens are all outside the vocabulary gets zeros.
     """
-    cells = _cells(spark, data_dir)
-    vocab = review_vocabulary(spark, data_dir).select("token", "token_id")
-    j = cells.join(vocab, "token", "left")
-    contrib = [F.when(F.col("token_id").isNotNull(), F.col("weight") * ((((F.col("token_id") + 1) * (c + 2)) % 7) - 3)) for c in range(cols)]
-    agg = j.groupBy("review_id").agg(*[F.coalesce(F.sum(x), F.lit(0.0)).alias(f"_c{i}") for i, x in enumerate(contrib)])
-    return agg.select("review_id", F.array(*[F.col(f"_c{i}").cast("double") for i in range(cols)]).alias("out"))
+    cells = _cells(spark, data_dir).withColumn("row", F.xxhash64("review_id")).transform(checkpointed)
+    vector = F.array(*[((((F.col("token_id") + 1) * (c + 2)) % 7) - 3).cast("double") for c in range(cols)])
+    dense = review_vocabulary(spark, data_dir).select(F.col("token").alias("col"), vector.alias("vector"))
+    product = times(cells.select("row", F.col("token").alias("col"), F.col("weight").alias("value")), dense)
+    rows = cells.select("row", "review_id").distinct().join(product, "row", "left")
+    return rows.select("review_id", F.coalesce("vector", F.array_repeat(F.lit(0.0), cols)).alias("out"))
+
+
+def fit_directions(rows: DataFrame, tokens: list[str], k: int) -> list[tuple[str, list[float]]]:
+    """(token, vector): the ``k`` directions at right angles that keep most of the rows' squared length.
+
+    ``rows`` has the arrays ``places`` (into ``tokens``) and ``values``.  With fewer tokens
+    than ``k`` the remaining slots are 0.
+    """
+    found = np.linalg.eigh(gram(rows, len(tokens)))[1][:, ::-1][:, :k]
+    found = np.pad(found, ((0, 0), (0, k - found.shape[1])))
+    return [(token, vector.tolist()) for token, vector in zip(tokens, found)]
+
+
+def review_vectors(spark: SparkSession, data_dir: str, k: int = 16, folder: str | None = None) -> DataFrame:
+    """Every review as one short vector: its TF-IDF weights, scaled to length 1, along the main directions of train90.
+
+    Reviews with like words get like vectors, whatever their length.  A review without
+    vocabulary words gets zeros.  The word vectors are saved as the table ``words``
+    (token, vector) at ``folder``, by default a new one in the shared folder.
+    """
+    folder = folder or scratch_path(spark, "review-vectors")
+    vocab = review_vocabulary(spark, data_dir).where("token_id >= 2").select("token", (F.col("token_id") - 2).alias("place"))
+    vocab = vocab.transform(checkpointed)
+    tokens = [row.token for row in vocab.orderBy("place").collect()]  # as many as the vocabulary's cap
+    cells = tfidf_cells(spark, data_dir).join(vocab, "token").select("_row", "token", "place", "weight").transform(checkpointed)
+    length = cells.groupBy("_row").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    cells = cells.join(length, "_row").withColumn("weight", F.col("weight") / F.col("length"))
+    rows = row_key(distinct_reviews(spark, data_dir))
+    train = labelled_parts(rows).where("part = 'train90'").select("_row")
+    lists = cells.join(train, "_row", "left_semi").groupBy("_row").agg(F.collect_list("place").alias("places"), F.collect_list("weight").alias("values"))
+    words = spark.createDataFrame(fit_directions(lists, tokens, k), "token string, vector array<double>")
+    words = stored(words, f"{folder}/words")
+    found = times(cells.select(F.col("_row").alias("row"), F.col("token").alias("col"), F.col("weight").alias("value")), words.withColumnRenamed("token", "col"))
+    joined = rows.select("_row", "review_id").join(found, F.col("_row") == F.col("row"), "left")
+    return joined.select("review_id", F.coalesce("vector", F.array_repeat(F.lit(0.0), k)).alias("vector"))
 
 
 def scatter_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +149,57 @@ def sentiment_classifier(spark: SparkSession, data_dir: str, folder: str | None
         F.avg((F.col("prediction") == F.col("label_d")).cast("double")).alias("accuracy"),
         F.avg((F.col("label") == F.lit(majority)).cast("double")).alias("majority_share"),
     )
+
+
+# ---------------------------------------------------------------- a model of raw texts
+WORDS_SQL = f"""
+SELECT *, filter(split(regexp_replace(translate(coalesce(text, ''), '{UPPER_ASCII}', '{LOWER_ASCII}'), r'{ASCII_PUNCT_CLASS}', ''), r'\\s+'), w -> w <> '') AS words
+FROM __THIS__
+"""
+
+
+def text_model(classifier: LogisticRegression | NaiveBayes, vocabulary: int = 1 << 16) -> Pipeline:
+    """A classifier of the column ``text``: text preparation, vocabulary and classifier in one pipeline.
+
+    The classifier may read word ``counts`` or their IDF ``weights``.  All stages are Spark's
+    own, so a saved model scores raw texts in any session without this library.  A null text
+    counts as empty.
+    """
+    return Pipeline(stages=[
+        SQLTransformer(statement=WORDS_SQL),
+        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary),
+        IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
+        classifier,
+    ])
+
+
+def fit_text_model(rows: DataFrame) -> PipelineModel:
+    """The candidate, fitted on the rows (text, label, part) of train90, that does best on those of valid10."""
+    rows = rows.select("text", "label", "part").persist()
+    train, valid = rows.where("part = 'train90'"), rows.where("part = 'valid10'")
+    candidates = [LogisticRegression(featuresCol="weights", labelCol="label", regParam=r, maxIter=100) for r in (0.01, 0.1, 1.0)]
+    candidates += [NaiveBayes(featuresCol="counts", labelCol="label", smoothing=s) for s in (0.5, 1.0)]
+    fitted = [text_model(c).fit(train) for c in candidates]
+    right = [m.transform(valid).where("prediction = label").count() for m in fitted]
+    rows.unpersist()
+    return fitted[right.index(max(right))]
+
+
+def review_scoring(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The probability that each review is positive, from its raw text, before the model is saved and after it is loaded.
+
+    The new folder ``folder``, by default one in the shared folder, gets the ``model`` and
+    the tables ``fitted`` and ``scores``.  A new session loads the model and scores the
+    texts; the two probabilities are equal.
+    """
+    folder = folder or scratch_path(spark, "review-scoring")
+    rows = distinct_reviews(spark, data_dir)
+    positive = vector_to_array("probability")[1]
+    model = fit_text_model(labelled_parts(rows))
+    model.save(f"{folder}/model")
+    fitted = write_version(model.transform(rows.select("review_id", "text")).select("review_id", "text", positive.alias("p_fitted")), f"{folder}/fitted")
+
+    later = spark.newSession()
+    scored = PipelineModel.read().session(later).load(f"{folder}/model").transform(later.read.parquet(fitted))
+    scored = scored.select("review_id", "p_fitted", positive.alias("p_loaded"), (positive > 0.5).cast("int").alias("predicted"))
+    return spark.read.parquet(write_version(scored, f"{folder}/scores"))

@@ -92,18 +92,32 @@ FROM r WHERE rn = 1
 
 
 # ---------------------------------------------------------------- named splits
-def split_reviews(distinct_rows: DataFrame) -> DataFrame:
-    """Supervised rows as train90 / valid10 (by review_id order) and test; text and label unchanged."""
-    sup = distinct_rows.where(F.col("label").isNotNull())
-    train = sup.where(F.col("split") == "train").select("review_id", "text", "label")
-    n = train.count()
-    cut = int(math.floor(0.9 * n + 0.5))
-    # Only ids are put in order; the texts are then compared with the first valid id.
+def labelled_parts(distinct_rows: DataFrame) -> DataFrame:
+    """The labelled rows of the splits train and test, with ``part``: train90, valid10 or test.
+
+    Training rows are cut in order of review_id, then text (null first).
+    """
+    rows = distinct_rows.where(F.col("label").isNotNull() & F.col("split").isin("train", "test"))
+    train = rows.where(F.col("split") == "train")
+    cut = int(math.floor(0.9 * train.count() + 0.5))
+    # Only ids are put in order, then the texts of the one id at the cut.
     first = with_position(train.select("review_id"), ["review_id"], pos_col="_p").where(F.col("_p") == cut).first()
-    part = F.lit("train90") if first is None else F.when(F.col("review_id") < first.review_id, "train90").otherwise("valid10")
-    train_out = train.select("review_id", part.alias("split"), "text", "label")
-    test = sup.where(F.col("split") == "test").select("review_id", F.lit("test").alias("split"), "text", "label")
-    return train_out.unionByName(test)
+    early = F.lit(True)
+    if first is not None:
+        same = F.col("review_id").eqNullSafe(F.lit(first.review_id))
+        before = F.lit(False) if first.review_id is None else F.col("review_id").isNull() | (F.col("review_id") < first.review_id)
+        place = cut - train.where(before).count()
+        early = before
+        if place:
+            text = with_position(train.where(same).select("text"), ["text"], pos_col="_p").where(F.col("_p") == place).first().text
+            early = before | same & (F.lit(False) if text is None else F.col("text").isNull() | (F.col("text") < text))
+    part = F.when(F.col("split") == "test", "test").when(F.coalesce(early, F.lit(False)), "train90").otherwise("valid10")
+    return rows.withColumn("part", part)
+
+
+def split_reviews(distinct_rows: DataFrame) -> DataFrame:
+    """Labelled rows as train90 / valid10 (by order of review_id and text) and test; text and label unchanged."""
+    return labelled_parts(distinct_rows).select("review_id", F.col("part").alias("split"), "text", "label")
 
 
 def review_split_load(spark: SparkSession, data_dir: str) -> DataFrame:

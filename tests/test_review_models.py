@@ -1,5 +1,8 @@
+import numpy as np
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
+from tessera.operators.text import row_key
 from tessera.plans import review_models as RM
 from tessera.plans import reviews as RV
 
@@ -38,3 +41,43 @@ def test_scatter_update(spark, tiny):
 def test_sentiment_accepts(spark, sf001):
     r = {x["split"]: x for x in RM.sentiment_classifier(spark, sf001).collect()}
     assert r["test"]["accuracy"] >= 0.75 and r["test"]["accuracy"] > r["test"]["majority_share"]
+
+
+def test_vectors_keep_the_main_directions(spark, sf001):
+    rows = row_key(RV.distinct_reviews(spark, sf001))
+    vocab = {r.token for r in RV.review_vocabulary(spark, sf001).where("token_id >= 2").collect()}
+    train = {r._row for r in RV.labelled_parts(rows).where("part = 'train90'").collect()}
+    names, place = sorted(vocab), {}
+    matrix = np.zeros((len(train), len(names)))
+    at = {token: i for i, token in enumerate(names)}
+    for c in RV.tfidf_cells(spark, sf001).collect():
+        if c._row in train and c.token in vocab:
+            matrix[place.setdefault(c._row, len(place)), at[c.token]] = c.weight
+    matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
+    want = np.linalg.svd(matrix, compute_uv=False)[:16] ** 2
+
+    got = RM.review_vectors(spark, sf001).collect()
+    ids = {r.review_id for r in rows.where(F.col("_row").isin(list(train))).select("review_id").collect()}
+    vectors = np.array([r.vector for r in got if r.review_id in ids])
+    assert len(got) == rows.count() and vectors.shape == (len(train), 16)
+    products = vectors.T @ vectors
+    assert np.allclose(np.diag(products), want, rtol=1e-6)
+    assert np.abs(products - np.diag(np.diag(products))).max() < 1e-6 * want[0]
+
+
+def test_a_loaded_model_scores_raw_texts_alike(spark, sf001):
+    got = RM.review_scoring(spark, sf001)
+    assert got.where("p_fitted <> p_loaded or p_fitted is null").count() == 0
+    rows = RV.distinct_reviews(spark, sf001)
+    assert got.count() == rows.count()
+    test = rows.where("split = 'test' and label is not null").select("review_id", "label").join(got, "review_id")
+    assert test.where("label = predicted").count() >= 0.75 * test.count()
+
+
+def test_scores_ignore_case_punctuation_and_white_space(spark):
+    # Made-up reviews.
+    texts = [("a fine film", 1), ("a fine cast", 1), ("a dull film", 0), ("a dull plot", 0)] * 5
+    model = RM.text_model(NaiveBayes(featuresCol="counts", labelCol="label")).fit(spark.createDataFrame(texts, "text string, label int"))
+    asked = ["a fine plot", "A  Fi,ne\tPLOT!", "a fine\n plot ", None, ""]
+    scores = [r.probability[1] for r in model.transform(spark.createDataFrame([(t,) for t in asked], "text string")).collect()]
+    assert scores[0] == scores[1] == scores[2] > 0.5 and scores[3] == scores[4]

@@ -105,3 +105,11 @@ def test_pooled_sentences(spark):
     assert found[1] == (3, 1, [0.5, 0.0])
     none = RV.pool_sentences(rows, words).where("n_known = 0").collect()
     assert len(none) == 2 and all(r.embedding is None for r in none)
+
+
+def test_repeated_ids_at_the_cut_are_split_by_text(spark):
+    # Made-up rows: nine of ten go to train90, so the cut falls inside the rows of id 2.
+    rows = [(1, "a")] + [(2, t) for t in (None, *"bcdefghi")]
+    made = spark.createDataFrame([(i, "train", 1, t) for i, t in rows], "review_id long, split string, label int, text string")
+    got = {(r.review_id, r.text): r.split for r in RV.split_reviews(made).collect()}
+    assert [k for k, part in got.items() if part == "valid10"] == [(2, "i")]
