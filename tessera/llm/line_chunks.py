@@ -1,9 +1,9 @@
-"""Repeated passages: several lines, or one long line, that occurred before.
+"""Repeated passages: lines of over 50 words together that occurred before.
 
 Every line forms a chunk with the next one, and a long line also forms one by itself.  A
-repeated passage consists of chunks that all occurred before, so it is found from its first
-line to its last wherever it stands.  Chunks that occur again are compared byte by byte;
-every occurrence but the first is removed.
+repeated passage consists of overlapping chunks that all occurred before, so it is found
+from its first line to its last wherever it stands.  Chunks that occur again are compared
+byte by byte.  The first occurrence of every line stays.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from tessera.llm.marks import mark, marked
 from tessera.session import checkpointed
 
-LONG = 50  # a line of more words is a passage by itself
+LONG = 50  # a passage has more words, in one line or in several
 DOCS = 100  # documents cut at a time, which bounds the memory for their chunks
 SPAN = StructType().add("start", IntegerType()).add("lines", IntegerType())
 LEFT = StructType().add("text", StringType()).add("removed", ArrayType(SPAN))
@@ -70,24 +70,30 @@ def _cut(with_text: bool):
     return run
 
 
+def passages(lines: list[str], spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """(first line, line after the last) of each run of overlapping spans with over ``LONG`` words, in order."""
+    runs: list[list[int]] = []
+    for start, end in sorted(spans):
+        if runs and start < runs[-1][1]:
+            runs[-1][1] = max(end, runs[-1][1])
+        else:
+            runs.append([start, end])
+    return [(start, end) for start, end in runs if sum(len(line.split()) for line in lines[start:end]) > LONG]
+
+
 @F.pandas_udf(LEFT)
 def _without(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
-    """Texts without the lines of (start, lines) spans, and the spans with those that touch or overlap joined."""
+    """Texts without the passages that their repeated chunks, (start, lines), form; and those passages."""
     out = []
     for text, spans in zip(texts, found):
         if spans is None:
             out.append((text, []))
             continue
-        joined = []
-        for start, end in sorted((s["start"], s["start"] + s["lines"]) for s in spans):
-            if joined and start <= joined[-1][1]:
-                joined[-1][1] = max(end, joined[-1][1])
-            else:
-                joined.append([start, end])
         lines = text.split("\n")
-        borders = [0, *(x for span in joined for x in span), len(lines)]
+        gone = passages(lines, [(s["start"], s["start"] + s["lines"]) for s in spans])
+        borders = [0, *(x for span in gone for x in span), len(lines)]
         kept = [line for a, b in zip(borders[::2], borders[1::2]) for line in lines[a:b]]
-        out.append(("\n".join(kept), [{"start": a, "lines": b - a} for a, b in joined]))
+        out.append(("\n".join(kept), [{"start": a, "lines": b - a} for a, b in gone]))
     return pd.DataFrame(out, columns=["text", "removed"])
 
 
@@ -99,8 +105,8 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     repeat an id with its text count as one document and are treated alike; a null text
     stays null.
     """
-    # A digest stands for a row, so that both readings of the table name it alike.
-    doc = F.unhex(F.sha2(F.concat_ws("\n", F.col(id_col).cast("string"), F.col(text_col)), 256))
+    # A digest stands for a row, so that both readings of the table name it alike.  A null id is told from a first line.
+    doc = F.unhex(F.sha2(F.concat_ws("\n", F.col(id_col).isNull().cast("string"), F.col(id_col).cast("string"), F.col(text_col)), 256))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), doc.alias("row"))
     named = texts.select(F.struct(F.col("id").isNull().alias("none"), "id", "row").alias("doc"), "text")
     schema = f"doc {named.schema['doc'].dataType.simpleString()}, start int, lines int, digest binary, hash long"

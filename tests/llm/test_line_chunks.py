@@ -1,20 +1,35 @@
-from collections import defaultdict
-
-from tessera.llm.line_chunks import chunks, without_repeated_passages
+from tessera.llm.line_chunks import without_repeated_passages
 
 
 def brute_force(rows):
-    """Texts without the chunks that an earlier document, or an earlier place, has too."""
-    places = defaultdict(set)
-    for doc in set(rows):
-        for start, n, chunk in chunks(doc[1] or ""):
-            places[chunk].add((doc[0] is None, doc[0] or 0, start, n, doc))
-    gone = defaultdict(set)
-    for found in places.values():
-        for _, _, start, n, doc in sorted(found, key=lambda p: p[:3])[1:]:
-            gone[doc].update(range(start, start + n))
-    keep = lambda doc: None if doc[1] is None else "\n".join(x for i, x in enumerate(doc[1].split("\n")) if i not in gone[doc])
-    return sorted(((doc[0], keep(doc), len(gone[doc])) for doc in rows), key=str)
+    """Texts without runs of over 50 words whose neighbouring lines, or whose one long line, stood earlier.
+
+    Documents are read in the order of their ids, null last.
+    """
+    seen, out = set(), {}
+    for doc in sorted(set(rows), key=lambda d: (d[0] is None, d[0] or 0)):
+        lines = (doc[1] or "").split("\n")
+        filled = [i for i, line in enumerate(lines) if line.strip()]
+        joined, alone = set(), set()  # lines that stood earlier with the next filled one, or by themselves
+        for place, i in enumerate(filled):
+            if len(lines[i].split()) > 50:
+                alone |= {i} if lines[i] in seen else set()
+                seen.add(lines[i])
+            if place + 1 < len(filled):
+                pair = "\n".join(lines[i : filled[place + 1] + 1])
+                joined |= {i} if pair in seen else set()
+                seen.add(pair)
+        gone, place = set(), 0
+        while place < len(filled):
+            last = place
+            while last + 1 < len(filled) and filled[last] in joined:
+                last += 1
+            run = range(filled[place], filled[last] + 1)
+            if (last > place or filled[place] in alone) and sum(len(lines[i].split()) for i in run) > 50:
+                gone.update(run)
+            place = last + 1
+        out[doc] = (doc[0], None if doc[1] is None else "\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone))
+    return sorted((out[doc] for doc in rows), key=str)
 
 
 def check(docs):
@@ -58,3 +73,16 @@ def test_a_short_line_alone_stays(spark):
     # Made-up texts that share one short line, followed by a blank one.
     texts = [f"own {d}\nYes.\n\nother {d}" for d in range(4)]
     assert [r.removed_lines for r in check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))] == [0] * 4
+
+
+def test_a_few_shared_words_stay(spark):
+    # Made-up texts that share two short lines in a row.
+    texts = [f"own {d}\nBest wishes,\nyour team\nother {d}" for d in range(4)]
+    assert [r.removed_lines for r in check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))] == [0] * 4
+
+
+def test_every_line_stays_somewhere(spark):
+    # Made-up passage: one text starts with the other's id, and the other has none.
+    a, b = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(60))
+    got = check(spark.createDataFrame([(None, f"5\n{a}\n{b}"), (5, f"{a}\n{b}")], "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got} == {5: f"{a}\n{b}", None: "5"}
