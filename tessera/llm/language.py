@@ -89,12 +89,13 @@ def fit(
 
     A fifth of the sample is held back to calibrate: the logits' scale is the one that makes
     its probabilities likeliest, and a score below that of a ``rejected`` share of its
-    rightly recognised texts (never above 0.4) means rejection.
+    rightly recognised texts (never above 0.4) means rejection.  Without any labelled text
+    the model calls everything ``und`` and accepts nothing.
     """
     sample = labelled_sample(docs, id_col, text_col, lang_col, per_language)
     sample = sample.mapInPandas(_counted, f"id {sample.schema['id'].dataType.simpleString()}, lang string, rows array<int>, shares array<float>").toPandas()
     if sample.empty:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel(["und"], np.zeros((ROWS, 1), np.float32), least=np.inf)
     sample = sample.sort_values(["lang", "id"], ignore_index=True)
     languages = sorted(sample["lang"].unique())
     target = np.searchsorted(languages, sample["lang"])

@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm.language import GRAMS, LanguageModel, fit, gram_rows, predict
@@ -19,8 +18,6 @@ def test_texts_without_letters_are_rejected(spark, odd_docs, no_docs):
     assert [r.p.lang for r in rows] == ["und", "und", "und", "en", "en"]
     assert [r.p.score for r in rows] == [0, 0, 0, 0.5, 0.5]
     assert odd_docs.select(predict(F.col("text"), fit(odd_docs)).alias("p")).count() == odd_docs.count()
-    with pytest.raises(ValueError):
-        fit(no_docs)
 
 
 def test_long_texts_are_read_in_parts_without_loss():
@@ -28,3 +25,9 @@ def test_long_texts_are_read_in_parts_without_loss():
     count = lambda step: sum(np.bincount(r, minlength=1 << 15) for r in gram_rows(text, step))
     assert (count(50) == count(1 << 20)).all()
     assert count(50).sum() > len(text) / 2 and max(GRAMS) == 4
+
+
+def test_without_labels_nothing_is_accepted(odd_docs, no_docs):
+    model = fit(no_docs)
+    found = odd_docs.select(predict(F.col("text"), model).alias("p")).select("p.*").collect()
+    assert {(r.lang, r.accepted) for r in found} == {("und", False)}
