@@ -21,20 +21,31 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return docs.where(language.predict(F.col("text"), language.fit(docs))["accepted"])
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """The documents with ``_name``, which orders by id, null last, and differs wherever ids or texts do."""
+    name = F.struct(F.col("doc_id").isNull().alias("none"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("print"))
+    return docs.withColumn("_name", name)
+
+
 def first_of_equal_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first of all documents with the same text up to white space."""
-    return docs.join(exact_dedup.exact_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first of all documents with the same text up to white space; a repeated row stays once."""
+    named = _named(docs)
+    kept = named.join(exact_dedup.exact_copies(named, id_col="_name").where("kept").select("_name", "group_size"), "_name")
+    once = kept.where("group_size > 1").dropDuplicates(["_name"])
+    return kept.where("group_size = 1").unionByName(once).select(*docs.columns)
 
 
 def first_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    groups = simhash.near_copies(docs, shingle=3, distance=2)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    named = _named(docs)
+    groups = simhash.near_copies(named, id_col="_name", shingle=3, distance=2)
+    return named.join(groups.where("_name = component_id").select("_name"), "_name", "left_semi").select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mix the sources to their target weights; a document taken twice gives two rows."""
-    return mixing.mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    mixed = mixing.mixed_documents(_named(docs), id_col="_name")
+    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
