@@ -58,17 +58,17 @@ def _table_writer(table: str, keys: list[str] | None):
 def stream_prediction_metrics(spark: SparkSession, source: str, table: str, checkpoint: str, schema) -> DataFrame:
     """Per (model, epoch) running count, binary precision and Huber loss over a stream of predictions.
 
-    A row counts once however late it or its copy arrives: the state holds every ``pred_id``
-    seen, one number per prediction.
+    A row counts once however late it or its copy arrives: the state holds the ``pred_id``
+    and a hash of every row seen.
     """
-    s = _source(spark, source, schema).dropDuplicates(["pred_id"])
+    s = _source(spark, source, schema)
+    s = s.withColumn("row", F.xxhash64(*s.columns)).dropDuplicates(["pred_id", "row"])
     s = s.where((F.col("draw") == 0) & M.usable("y_pred"))
     e = F.col("y_true") - F.col("y_pred")
-    tp, fp = M.precision_parts(F.col("y_true"), F.col("y_pred"))
+    tp, fp = M.precision_parts(F.when(F.col("task") == "binary", F.col("y_true")), F.col("y_pred"))
     agg = s.groupBy("model_id", "epoch").agg(
         F.count(F.lit(1)).alias("n"), F.max("task").alias("task"),
-        F.count(F.when((F.col("task") == "binary") & (F.col("y_pred") > 0.5) & (F.col("y_true") == 1), 1)).alias("tp"),
-        F.count(F.when((F.col("task") == "binary") & (F.col("y_pred") > 0.5) & (F.col("y_true") != 1), 1)).alias("fp"),
+        tp.alias("tp"), fp.alias("fp"),
         F.sum(F.when(F.col("task") == "regression", M.huber(e, 1.0))).alias("hsum"),
         F.count(F.when(F.col("task") == "regression", 1)).alias("hn"),
     )
