@@ -137,7 +137,7 @@ def _whole_sets(width: int, levels: np.ndarray):
 
 
 def common(sets: list[np.ndarray]) -> np.ndarray:
-    """How many members each two sets share."""
+    """How many members each two sets share; a set with itself: those that it shares with any other."""
     out = np.zeros((len(sets), len(sets)), np.float32)
     tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     order = np.argsort(tokens, kind="stable")
@@ -168,6 +168,8 @@ def _linked(block: pd.DataFrame, percent: int) -> pd.DataFrame | None:
     most = common(firsts) + np.where(last[:, None] <= last, rest[:, None], rest)
     enough = lambda shared, n: (100 + percent) * shared.astype(np.int64) >= percent * (n[:, None] + n)
     pairs = enough(most, size[lead]) & (common([f[f < token] for f in firsts]) == 0)
+    # Members of one group share all first tokens, and meet at the first of them.
+    np.fill_diagonal(pairs, [f[0] == token for f in firsts])
     # Then members: all tokens.
     near = pairs[np.ix_(group, group)]
     np.fill_diagonal(near, False)

@@ -63,6 +63,13 @@ def test_edited_copies_in_whole_and_cut_buckets(spark, monkeypatch, members, few
     check(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
 
 
+def test_texts_that_differ_in_frequent_shingles_only(spark):
+    # Texts made up for the test: two pairs that no other text shares a rare shingle with.
+    rare = [" ".join(f"{kind}{i}" for i in range(40)) for kind in "rs"]
+    texts = [f"{text} a b {last}" for text in rare for last in "cd"] + ["a b c", "a b d"] * 20
+    check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
 def test_other_similarity(odd_docs):
     check(odd_docs, percent=50)
 
