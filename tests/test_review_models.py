@@ -81,3 +81,8 @@ def test_scores_ignore_case_punctuation_and_white_space(spark):
     asked = ["a fine plot", "A  Fi,ne\tPLOT!", "a fine\n plot ", None, ""]
     scores = [r.probability[1] for r in model.transform(spark.createDataFrame([(t,) for t in asked], "text string")).collect()]
     assert scores[0] == scores[1] == scores[2] > 0.5 and scores[3] == scores[4]
+
+
+def test_token_weights_stay_where_their_review_is(spark, tiny):
+    for job in (RV.review_tfidf,):
+        assert "hashpartitioning(_row" not in job(spark, tiny)._jdf.queryExecution().executedPlan().toString()
