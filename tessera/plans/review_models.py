@@ -81,8 +81,9 @@ def scatter_update(spark: SparkSession, data_dir: str) -> DataFrame:
     upd = cells.where(F.col("review_id") == first).groupBy("review_id", "token").agg((F.max("weight") * 2).alias("new_weight"))
     extra = spark.createDataFrame([(first, "zzzz", 1.0)], "review_id bigint, token string, new_weight double")
     upd = upd.unionByName(extra).groupBy("review_id", "token").agg(F.first("new_weight").alias("new_weight"))
+    upd = F.broadcast(upd)  # the words of one review
     old = cells.join(upd, ["review_id", "token"], "left").select("review_id", "token", F.coalesce("new_weight", "weight").alias("weight"))
-    new = upd.join(cells.select("review_id", "token").distinct(), ["review_id", "token"], "left_anti").select("review_id", "token", F.col("new_weight").alias("weight"))
+    new = upd.join(cells.where(F.col("review_id") == first).select("review_id", "token").distinct(), ["review_id", "token"], "left_anti").select("review_id", "token", F.col("new_weight").alias("weight"))
     return old.unionByName(new)
 
 
