@@ -108,7 +108,7 @@ def sparse_to_dense(spark: SparkSession, data_dir: str, width: int = VOCAB_SIZE)
     """
     cells = _cells(spark, data_dir)
     vocab = review_vocabulary(spark, data_dir).select("token", "token_id")
-    j = cells.join(vocab, "token", "left")
+    j = cells.join(F.broadcast(vocab), "token", "left")  # as large as the vocabulary's cap
     kept = F.when(F.col("token_id").isNotNull(), F.struct("token_id", "weight"))
     g = j.groupBy("review_id").agg(F.array_sort(F.collect_list(kept)).alias("_e"))
     g = g.select("review_id", F.transform("_e", lambda e: e["token_id"]).alias("_i"), F.transform("_e", lambda e: e["weight"]).alias("_w"))

@@ -84,5 +84,5 @@ def test_scores_ignore_case_punctuation_and_white_space(spark):
 
 
 def test_token_weights_stay_where_their_review_is(spark, tiny):
-    for job in (RV.review_tfidf, RM.scatter_update):
+    for job in (RV.review_tfidf, RM.scatter_update, RM.sparse_to_dense):
         assert "hashpartitioning(_row" not in job(spark, tiny)._jdf.queryExecution().executedPlan().toString()
