@@ -37,10 +37,15 @@ def times(cells: DataFrame, rows: DataFrame) -> DataFrame:
     ``cells`` (row long, col, value double) may repeat a place, whose values then add up;
     cells with a null are left out.  ``rows`` (col, vector) has each ``col`` once, with
     vectors of one length.  Rows of the product without any matching cell are left out: they are zero.
+    A dense matrix of one block goes to every task whole, so no cell has to move to it.
     """
-    cells = cells.select("row", "col", "value").dropna().transform(checkpointed)
+    cells = cells.select("row", "col", "value").dropna()
     shape = rows.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width")).first()
     width, inner = shape.width or 0, max(1, -(-shape.n // INNER))
+    if inner == 1 and 0 < width <= STRIPE:
+        sums = F.array(*[F.sum(F.col("value") * F.get("vector", F.lit(i))) for i in range(width)])
+        return cells.join(F.broadcast(rows.select("col", "vector")), "col").groupBy("row").agg(sums.alias("vector"))
+    cells = cells.transform(checkpointed)
     block = F.pmod(F.xxhash64("col"), F.lit(inner)).alias("inner")
     # A block of the inner dimension with many cells is cut into as many parts as it needs, by row.
     parts = cells.groupBy(block).agg(F.ceil(F.count("*") / CELLS).alias("parts")).transform(checkpointed)

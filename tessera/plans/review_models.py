@@ -31,9 +31,10 @@ def tfidf_matrix_product(spark: SparkSession, data_dir: str, cols: int = DENSE_C
 
     A review whose tokens are all outside the vocabulary gets zeros.
     """
-    cells = _cells(spark, data_dir).withColumn("row", F.xxhash64("review_id")).transform(checkpointed)
+    cells = _cells(spark, data_dir).select("review_id", "token", "weight", F.xxhash64("review_id").alias("row"))
+    cells = stored(cells, scratch_path(spark, "review-weights"))
     vector = F.array(*[((((F.col("token_id") + 1) * (c + 2)) % 7) - 3).cast("double") for c in range(cols)])
-    dense = review_vocabulary(spark, data_dir).select(F.col("token").alias("col"), vector.alias("vector"))
+    dense = review_vocabulary(spark, data_dir).select(F.col("token").alias("col"), vector.alias("vector")).transform(checkpointed)
     product = times(cells.select("row", F.col("token").alias("col"), F.col("weight").alias("value")), dense)
     rows = cells.select("row", "review_id").distinct().join(product, "row", "left")
     return rows.select("review_id", F.coalesce("vector", F.array_repeat(F.lit(0.0), cols)).alias("out"))

@@ -38,3 +38,11 @@ def test_gram_equals_numpy(spark):
     rows = [(np.flatnonzero(r).tolist(), r[r != 0].tolist()) for r in dense]
     frame = spark.createDataFrame(rows, "places array<int>, values array<double>").repartition(3)
     assert np.allclose(matrices.gram(frame, 6), dense.T @ dense)
+
+
+def test_cells_stay_where_they_are_if_the_dense_matrix_is_small(spark):
+    left = spark.createDataFrame([(1, 2, 3.0)], "row long, col long, value double")
+    right = spark.createDataFrame([(2, [1.0, 2.0])], "col long, vector array<double>")
+    product = matrices.times(left, right)
+    assert [r.vector for r in product.collect()] == [[3.0, 6.0]]
+    assert "CoGroup" not in product._jdf.queryExecution().toString()
