@@ -62,15 +62,21 @@ def review_vectors(spark: SparkSession, data_dir: str, k: int = 16, folder: str
     vocab = review_vocabulary(spark, data_dir).where("token_id >= 2").select("token", (F.col("token_id") - 2).alias("place"))
     vocab = vocab.transform(checkpointed)
     tokens = [row.token for row in vocab.orderBy("place").collect()]  # as many as the vocabulary's cap
-    cells = tfidf_cells(spark, data_dir).join(vocab, "token").select("_row", "token", "place", "weight").transform(checkpointed)
-    length = cells.groupBy("_row").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    cells = cells.join(length, "_row").withColumn("weight", F.col("weight") / F.col("length"))
+    # A review's weights lie together already, so they become one row before anything moves.
+    cells = tfidf_cells(spark, data_dir).join(F.broadcast(vocab), "token")
+    weights = cells.groupBy("_row", "review_id").agg(F.collect_list(F.struct("token", "place", "weight")).alias("all"))
+    length = F.sqrt(F.aggregate("all.weight", F.lit(0.0), lambda total, w: total + w * w))
+    weights = weights.select("_row", F.col("all.token").alias("tokens"), F.col("all.place").alias("places"), F.col("all.weight").alias("weights"), length.alias("length"))
+    weights = weights.withColumn("values", F.transform("weights", lambda w: w / F.col("length"))).drop("weights", "length")
+    weights = stored(weights, scratch_path(spark, "review-weights"))
     rows = row_key(distinct_reviews(spark, data_dir))
+    rows = stored(rows.select("_row", "review_id", "split", "label", "text"), scratch_path(spark, "distinct-reviews"))
     train = labelled_parts(rows).where("part = 'train90'").select("_row")
-    lists = cells.join(train, "_row", "left_semi").groupBy("_row").agg(F.collect_list("place").alias("places"), F.collect_list("weight").alias("values"))
+    lists = weights.join(train, "_row", "left_semi").select("places", "values")
     words = spark.createDataFrame(fit_directions(lists, tokens, k), "token string, vector array<double>")
     words = stored(words, f"{folder}/words")
-    found = times(cells.select(F.col("_row").alias("row"), F.col("token").alias("col"), F.col("weight").alias("value")), words.withColumnRenamed("token", "col"))
+    cells = weights.select(F.col("_row").alias("row"), F.inline(F.arrays_zip(F.col("tokens").alias("col"), F.col("values").alias("value"))))
+    found = times(cells, words.withColumnRenamed("token", "col"))
     joined = rows.select("_row", "review_id").join(found, F.col("_row") == F.col("row"), "left")
     return joined.select("review_id", F.coalesce("vector", F.array_repeat(F.lit(0.0), k)).alias("vector"))
 
