@@ -184,13 +184,18 @@ def text_model(classifier: LogisticRegression | NaiveBayes, vocabulary: int = 1
 def fit_text_model(rows: DataFrame) -> PipelineModel:
     """The candidate, fitted on the rows (text, label, part) of train90, that does best on those of valid10."""
     rows = rows.select("text", "label", "part").persist()
-    train, valid = rows.where("part = 'train90'"), rows.where("part = 'valid10'")
+    train = rows.where("part = 'train90'")
     candidates = [LogisticRegression(featuresCol="weights", labelCol="label", regParam=r, maxIter=100) for r in (0.01, 0.1, 1.0)]
     candidates += [NaiveBayes(featuresCol="counts", labelCol="label", smoothing=s) for s in (0.5, 1.0)]
-    fitted = [text_model(c).fit(train) for c in candidates]
+    # All candidates read the same words, so the texts are prepared once.
+    prepared = Pipeline(stages=text_model(candidates[0]).getStages()[:-1]).fit(train)
+    features = prepared.transform(rows).select("part", "label", "counts", "weights").persist()
+    train, valid = features.where("part = 'train90'"), features.where("part = 'valid10'")
+    fitted = [c.fit(train) for c in candidates]
     right = [m.transform(valid).where("prediction = label").count() for m in fitted]
+    features.unpersist()
     rows.unpersist()
-    return fitted[right.index(max(right))]
+    return PipelineModel([*prepared.stages, fitted[right.index(max(right))]])
 
 
 def review_scoring(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -201,7 +206,8 @@ def review_scoring(spark: SparkSession, data_dir: str, folder: str | None = None
     texts; the two probabilities are equal.
     """
     folder = folder or scratch_path(spark, "review-scoring")
-    rows = distinct_reviews(spark, data_dir)
+    rows = distinct_reviews(spark, data_dir).select("review_id", "split", "label", "text")
+    rows = stored(rows, scratch_path(spark, "distinct-reviews"))
     positive = vector_to_array("probability")[1]
     model = fit_text_model(labelled_parts(rows))
     model.save(f"{folder}/model")

@@ -1,5 +1,6 @@
 import numpy as np
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import functions as F
 
 from tessera.operators.text import row_key
@@ -86,3 +87,16 @@ def test_scores_ignore_case_punctuation_and_white_space(spark):
 def test_token_weights_stay_where_their_review_is(spark, tiny):
     for job in (RV.review_tfidf, RM.scatter_update, RM.sparse_to_dense):
         assert "hashpartitioning(_row" not in job(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_candidates_share_one_vocabulary(spark, monkeypatch):
+    fits, fit = [], CountVectorizer._fit
+    monkeypatch.setattr(CountVectorizer, "_fit", lambda self, rows: fits.append(1) or fit(self, rows))
+    texts = [(w, y, part) for part in ("train90", "valid10") for w, y in [("good fine", 1), ("bad poor", 0)] * 3]  # made up
+    model = RM.fit_text_model(spark.createDataFrame(texts, "text string, label int, part string"))
+    assert len(fits) == 1
+    assert [r.prediction for r in model.transform(spark.createDataFrame([("GOOD!",), ("bad",)], "text string")).collect()] == [1.0, 0.0]
+
+
+def test_review_vectors_move_no_single_weights(spark, tiny):
+    assert "CoGroup" not in RM.review_vectors(spark, tiny)._jdf.queryExecution().toString()
