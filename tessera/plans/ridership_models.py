@@ -28,6 +28,11 @@ from tessera.tables import stored
 RIDERS = 1_000_000.0
 
 
+def _by_route(series: DataFrame) -> DataFrame:
+    """The series dealt out by route for model fits, over all tasks: a few bytes keep a core busy, so Spark must not merge small ones."""
+    return series.repartition(int(series.sparkSession.conf.get("spark.sql.shuffle.partitions")), "route")
+
+
 def _best_ridge(train: DataFrame, valid: DataFrame, label: str) -> LinearRegressionModel:
     """Ridge regression of ``label`` on ``x``, with the penalty that does best on the valid rows."""
     best = None
@@ -140,24 +145,25 @@ def sarima_one_step(y: np.ndarray, season: int = 7, ar_lags: int = 14) -> float
     return float(base + z_next)
 
 
-def _backtest_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("service_date")
-    y = pdf["rail"].astype(float).to_numpy()
-    pred = sarima_one_step(y)
-    return pd.DataFrame({"route": [pdf["route"].iloc[0]], "cutoff": [pdf["cutoff"].iloc[0]], "forecast": [pred]})
-
-
 def ridership_sarima_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit a weekly seasonal ARIMA on all history up to each day of March-May 2019 and score the next-day rail forecast.
 
-    History is copied once per (route, cutoff) by a range join against the cutoff days
-    (a fixed 92-row table), so every fit is an independent group of one route's past.
+    A route's past is moved once and refitted in place for every day, so a task holds one
+    route's series and no copies of it.
     """
     clean = clean_series(spark, data_dir).select("route", "service_date", "rail")
     lo, hi = dt.date.fromisoformat(EVAL_START), dt.date.fromisoformat(EVAL_END)
-    cutoffs = spark.createDataFrame([(lo + dt.timedelta(days=i - 1),) for i in range((hi - lo).days + 1)], "cutoff date")
-    hist = clean.join(F.broadcast(cutoffs), clean["service_date"] <= cutoffs["cutoff"])
-    fc = hist.groupBy("route", "cutoff").applyInPandas(_backtest_group, "route string, cutoff date, forecast double")
+    cutoffs = [lo + dt.timedelta(days=i - 1) for i in range((hi - lo).days + 1)]
+
+    def refit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("service_date")
+        rail = rows["rail"].astype(float).to_numpy()
+        known = np.searchsorted(rows["service_date"].to_numpy(), cutoffs, side="right")
+        forecasts = [sarima_one_step(rail[:n]) for n in known]
+        return pd.DataFrame({"route": rows["route"].iloc[0], "cutoff": cutoffs, "forecast": np.array(forecasts, dtype=float)})[known > 0]
+
+    past = clean.where(F.col("service_date") <= cutoffs[-1])
+    fc = _by_route(past).groupBy("route").applyInPandas(refit, "route string, cutoff date, forecast double")
     actual = clean.select("route", F.date_sub("service_date", 1).alias("cutoff"), F.col("rail").alias("actual"),
                           "service_date")
     lag7 = clean.select("route", F.date_add("service_date", 7).alias("service_date"), F.col("rail").alias("naive"))

@@ -125,3 +125,9 @@ def test_sarima_recovers_planted_process():
     f = sarima_one_step(y)
     expect = y[n - 7] + phi * z[-1] + theta * e[n - 7]
     assert abs(f - expect) < 0.5
+
+
+def test_backtest_moves_no_copies_of_a_route(spark, tiny):
+    from tessera.plans.ridership_models import ridership_sarima_backtest
+
+    assert "BroadcastNestedLoopJoin" not in ridership_sarima_backtest(spark, tiny)._jdf.queryExecution().toString()
