@@ -56,20 +56,44 @@ def _differences(values: np.ndarray, upto: int) -> tuple[np.ndarray, np.ndarray,
 
 class _Likelihood:
     def __init__(self, sums: np.ndarray, differences: np.ndarray):
-        self.sums, self.differences = sums, differences
-        self.lags = np.abs(np.subtract.outer(np.arange(sums.shape[1]), np.arange(sums.shape[1])))
+        self.differences = differences
+        self.tried = {}  # the search comes back to most points
+        row, day = np.nonzero(sums)  # every difference adds up one day or more
+        self.first = np.searchsorted(row, np.arange(len(sums)))
+        self.lags = np.abs(np.subtract.outer(day, day))
 
     def covariance(self, phi: float, theta: float) -> np.ndarray:
-        return self.sums @ _covariance(phi, theta, np.arange(len(self.lags)))[self.lags] @ self.sums.T
-
-    def __call__(self, phi: float, theta: float) -> float:
+        days = _covariance(phi, theta, np.arange(self.lags.max() + 1))[self.lags]
+        return np.add.reduceat(np.add.reduceat(days, self.first, axis=0), self.first, axis=1)
+
+    def __call__(self, phi: float, thetas: np.ndarray) -> list[tuple[float, float, float]]:
+        """(log likelihood, phi, theta) for each of ``thetas``."""
+        new = [theta for theta in thetas if (round(phi, 12), round(theta, 12)) not in self.tried]
+        if new:
+            self.tried |= {(round(phi, 12), round(at[2], 12)): at for at in self._at(phi, new)}
+        return [self.tried[round(phi, 12), round(theta, 12)] for theta in thetas]
+
+    def _at(self, phi: float, thetas: list[float]) -> list[tuple[float, float, float]]:
+        """The same without a look at earlier points.
+
+        Every covariance at this phi is a mix of those at theta 0 and 1.  The differences join it as
+        one more row, which the root then holds solved; the large last entry just keeps the root real.
+        """
         n = len(self.differences)
-        try:
-            root = np.linalg.cholesky(self.covariance(phi, theta)[:n, :n])
-        except np.linalg.LinAlgError:
-            return -np.inf
-        spread = np.linalg.solve(root, self.differences)
-        return -0.5 * n * np.log(spread @ spread / n) - np.log(np.diag(root)).sum()
+        plain, one = self.covariance(phi, 0.0), self.covariance(phi, 1.0)
+        whole = np.zeros((n + 1, n + 1))
+        whole[n, :n], whole[n, n] = self.differences, 1e300
+        found = []
+        for theta in thetas:
+            whole[:n, :n] = (1 - theta) ** 2 * plain + theta * one
+            try:
+                root = np.linalg.cholesky(whole)
+            except np.linalg.LinAlgError:
+                found.append((-np.inf, phi, theta))
+                continue
+            spread = root[n, :n]
+            found.append((-0.5 * n * np.log(spread @ spread / n) - np.log(np.diag(root)[:n]).sum(), phi, theta))
+        return found
 
 
 def fit_seasonal(values: np.ndarray, ahead: int) -> SeasonalFit:
@@ -84,23 +108,20 @@ def fit_seasonal(values: np.ndarray, ahead: int) -> SeasonalFit:
     if size == 0:
         return SeasonalFit(None, None, None, last)
     known = len(differences)
-    likelihood = _Likelihood(sums[:, SEASON:], differences / size)
-    likelihood.sums, every = likelihood.sums[:known], likelihood.sums
+    likelihood = _Likelihood(sums[:known, SEASON:], differences / size)
     # A coarse look at the whole square, then ever finer ones around the best points.
     marks = np.sin(np.linspace(-1, 1, 13) * np.pi / 2)
-    found = sorted(((likelihood(p * EDGE, t), p * EDGE, t) for p in marks for t in marks), reverse=True)
+    found = sorted((at for p in marks for at in likelihood(p * EDGE, marks)), reverse=True)
     best = found[0]
     for start in found[:3]:
         step, here = 0.15, start
         while step > 1e-5:
-            tried = max(
-                (likelihood(p, t), p, t)
-                for p in np.clip(here[1] + step * np.array([-1, 0, 1]), -EDGE, EDGE) for t in np.clip(here[2] + step * np.array([-1, 0, 1]), -1, 1)
-            )
+            thetas = np.clip(here[2] + step * np.array([-1, 0, 1]), -1, 1)
+            tried = max(at for p in np.clip(here[1] + step * np.array([-1, 0, 1]), -EDGE, EDGE) for at in likelihood(p, thetas))
             here, step = (tried, step) if tried[0] > here[0] + 1e-9 else (here, step / 3)
         best = max(best, here)
     top, phi, theta = best
-    likelihood.sums = every
-    covariance = likelihood.covariance(phi, theta)
+    days = np.arange(sums.shape[1] - SEASON)
+    covariance = sums[:, SEASON:] @ _covariance(phi, theta, np.subtract.outer(days, days)) @ sums[:, SEASON:].T
     expected = covariance[known:, :known] @ np.linalg.solve(covariance[:known, :known], differences)
     return SeasonalFit(float(phi), float(theta), float(top), last + expected)

@@ -199,7 +199,7 @@ def seasonal_forecast(series: DataFrame, start: str, end: str, horizon: int = 14
         return pd.DataFrame(out, columns=["route", "measure", "service_date", "forecast", "phi", "theta"]).astype(object).where(lambda c: c.notna(), None)
 
     days = series.where(F.col("service_date").between(first, last)).select("route", "service_date", "bus", "rail")
-    return days.groupBy("route").applyInPandas(fit, "route string, measure string, service_date date, forecast double, phi double, theta double")
+    return _by_route(days).groupBy("route").applyInPandas(fit, "route string, measure string, service_date date, forecast double, phi double, theta double")
 
 
 def ridership_seasonal_forecast(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tessera.models.seasonal import fit_seasonal
-from tessera.plans.ridership_models import ridership_seasonal_forecast
+from tessera.plans.ridership_models import ridership_seasonal_forecast, seasonal_forecast
 
 
 def series(phi, theta, n, seed, gaps=0.0):
@@ -74,3 +74,9 @@ def test_every_route_gets_two_weeks(spark, tiny):
     known = rows.dropna(subset=["forecast", "actual"])
     assert len(known) and known["phi"].between(-1, 1).all()
     assert (known["forecast"] - known["actual"]).abs().mean() < known["actual"].mean() / 4
+
+
+def test_fits_spread_over_all_tasks(spark):
+    days = spark.sql("SELECT 'r' || id % 3 AS route, date_add(DATE'2019-01-01', CAST(id DIV 3 AS INT)) AS service_date, id AS bus, id AS rail FROM range(60)")
+    wide = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert seasonal_forecast(days, "2019-01-01", "2019-01-20").rdd.getNumPartitions() == wide > 1
