@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, SQLTransformer
@@ -20,6 +23,7 @@ from tessera.session import checkpointed, scratch_path
 from tessera.tables import stored, write_version
 
 DENSE_COLS = 4
+DENSE_ROWS = 512  # dense vectors that a task holds at once
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,15 +99,14 @@ def scatter_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dense_udf(width: int):
-    @F.pandas_udf(Ty.ArrayType(Ty.DoubleType()))
-    def scatter(ids: pd.Series, vals: pd.Series) -> pd.Series:
-        out = []
-        for i, v in zip(ids, vals):
-            d = np.zeros(width)
-            if i is not None and len(i):
-                np.add.at(d, np.asarray(i, dtype=np.int64), np.asarray(v, dtype=float))
-            out.append(d)
-        return pd.Series(out)
+    @F.arrow_udf(Ty.ArrayType(Ty.DoubleType()))
+    def scatter(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        # A vector is far larger than the lists it is made from, so few leave at a time.
+        parts = ((ids[i : i + DENSE_ROWS], weights[i : i + DENSE_ROWS]) for ids, weights in batches for i in range(0, len(ids), DENSE_ROWS))
+        for ids, weights in parts:
+            dense = np.zeros((len(ids), width))
+            np.add.at(dense, (pc.list_parent_indices(ids).to_numpy(), ids.flatten().to_numpy()), weights.flatten().to_numpy())
+            yield pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * width, pa.int32()), pa.array(dense.ravel()))
 
     return scatter
 

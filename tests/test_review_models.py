@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import functions as F
@@ -100,3 +101,16 @@ def test_candidates_share_one_vocabulary(spark, monkeypatch):
 
 def test_review_vectors_move_no_single_weights(spark, tiny):
     assert "CoGroup" not in RM.review_vectors(spark, tiny)._jdf.queryExecution().toString()
+
+
+def test_dense_vectors_leave_a_few_at_a_time(spark):
+    n = 2 * RM.DENSE_ROWS + 1
+    lists = [[i % 4, i % 4] if i % 3 else None if i % 2 else [] for i in range(n)]
+    weights = [v and [1.0, 0.5] for v in lists]
+    parts = list(RM._dense_udf(4).func(iter([(pa.array(lists, pa.list_(pa.int32())), pa.array(weights, pa.list_(pa.float64())))])))
+    assert [len(part) for part in parts] == [RM.DENSE_ROWS, RM.DENSE_ROWS, 1]
+    want = [[1.5 * (v is not None and len(v) > 0 and v[0] == slot) for slot in range(4)] for v in lists]
+    assert [row for part in parts for row in part.to_pylist()] == want
+
+    rows = spark.createDataFrame([(i, v, w) for i, (v, w) in enumerate(zip(lists, weights))], "i int, ids array<int>, weights array<double>").coalesce(1)
+    assert [r.dense for r in rows.select("i", RM._dense_udf(4)("ids", "weights").alias("dense")).orderBy("i").collect()] == want
