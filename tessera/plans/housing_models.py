housing_area_fit: fit the area model in one pass

Symptom: the fit ran about a hundred small jobs, one for each step of an iterative solver, and took 22 s on 60,040 lines.
Evidence: the event log showed 133 jobs on 28 thousand rows read, nearly all of them passes over the same cached rows.
Fix: with at most 1,000 areas the model comes from sums over all pairs of inputs; with more, those sums would take too much memory and the iterative solver stays.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 846 -> 299 s, shuffle 0.02 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 32.98 -> 0.48 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1510 -> 525 s, shuffle 0.03 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 266.62 -> 2.84 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 793 -> 222 s, shuffle 0.02 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 35.19 -> 0.48 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,6 +18,7 @@ from tessera.plans.housing import housing_csv_ingest
 from tessera.session import checkpointed, scratch_path
 
 SPLITS = ["train", "valid", "test"]
+PAIRED_AREAS = 1000  # the sums of so many areas take a task 4 MB
 
 
 def _mse_by_split(scored: DataFrame, pred: str, label: str = "y") -> DataFrame:
@@ -72,14 +73,19 @@ def housing_area_fit(spark: SparkSession, data_dir: str, penalty: float = 0.01)
         "split", "y", array_to_vector(numeric.standardized("features")).alias("numbers"),
         F.concat_ws(":", degree(6), degree(7)).alias("area"), numeric.predict("features").alias("p_numeric"),
     ).cache()
-    # The fit measures its penalty in deviations of y.
-    deviation = rows.where(F.col("split") == "train").agg(F.stddev_samp("y")).first()[0]
+    train = rows.where(F.col("split") == "train")
+    areas = StringIndexer(inputCol="area", outputCol="area_index", handleInvalid="keep").fit(train)  # unseen areas share a last index
+    # Sums over all pairs of inputs give the model in one pass, but grow with the square of the areas.
+    paired = len(areas.labels) <= PAIRED_AREAS
+    # The fit measures its penalty in deviations of y: of the whole population if it takes one pass, else of a sample.
+    deviation = train.agg((F.stddev_pop if paired else F.stddev_samp)("y")).first()[0]
     model = Pipeline(stages=[
-        StringIndexer(inputCol="area", outputCol="area_index", handleInvalid="keep"),  # unseen areas share a last index,
-        OneHotEncoder(inputCol="area_index", outputCol="area_flags"),  # for which no indicator is kept
+        areas,
+        OneHotEncoder(inputCol="area_index", outputCol="area_flags"),  # keeps no indicator for the last index
         VectorAssembler(inputCols=["numbers", "area_flags"], outputCol="x"),
-        LinearRegression(featuresCol="x", labelCol="y", regParam=penalty * deviation, standardization=False, solver="l-bfgs", tol=1e-12, maxIter=1000),
-    ]).fit(rows.where(F.col("split") == "train"))
+        LinearRegression(featuresCol="x", labelCol="y", regParam=penalty * deviation, standardization=False,
+                         solver="normal" if paired else "l-bfgs", tol=1e-12, maxIter=1000),
+    ]).fit(train)
     unseen = F.col("area_index") == len(model.stages[0].labels)
     square = lambda predicted: F.avg((F.col("y") - F.col(predicted)) ** 2)
     return model.transform(rows).groupBy("split").agg(

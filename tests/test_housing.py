@@ -130,7 +130,9 @@ def test_huber_model_has_the_least_loss(spark, sf001):
     assert max(map(abs, slopes)) < 1e-8
 
 
-def test_area_model_equals_normal_equations(spark, sf001):
+@pytest.mark.parametrize("paired", [HM.PAIRED_AREAS, 0])
+def test_area_model_equals_normal_equations(spark, sf001, monkeypatch, paired):
+    monkeypatch.setattr(HM, "PAIRED_AREAS", paired)
     found = {r.split: r for r in HM.housing_area_fit(spark, sf001).collect()}
     rows = H.housing_csv_ingest(spark, sf001).select("split", "features", "y").toPandas()
     x = np.array(rows["features"].tolist())
@@ -146,3 +148,10 @@ def test_area_model_equals_normal_equations(spark, sf001):
         chosen = (rows["split"] == split).to_numpy()
         assert abs(row.mse - np.mean((y - x @ weights)[chosen] ** 2)) < 1e-6
         assert row.n_unseen == sum(c and a not in known for c, a in zip(chosen, areas))
+
+
+def test_area_model_needs_no_pass_for_each_improvement(spark, sf001):
+    spark.sparkContext.setJobGroup("area-model", "jobs of one fit")
+    HM.housing_area_fit(spark, sf001)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("area-model")) < 30
