housing_area_fit: parse the lines once

Symptom: 60,040 lines were read four times, 244,298 rows in all.
Evidence: the event log showed four stages that parse every line, for the moments, the numeric model's two passes and the rows that were kept; they took most of the CPU time.
Fix: the parsed features are kept, and the columns of the area model are made from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 846 -> 299 s, shuffle 0.02 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 32.98 -> 0.48 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1510 -> 525 s, shuffle 0.03 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 266.62 -> 2.84 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 793 -> 222 s, shuffle 0.02 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 35.19 -> 0.48 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -66,13 +66,14 @@ def housing_area_fit(spark: SparkSession, data_dir: str, penalty: float = 0.01)
     Areas are indicators learned on train rows; rows of other areas (``n_unseen``) have none set.
     Squared coefficients cost ``penalty``, so that areas of few rows stay near zero.
     """
-    parsed = housing_csv_ingest(spark, data_dir)
+    # Parsing costs far more than all that follows, so its result is what is kept.
+    parsed = housing_csv_ingest(spark, data_dir).select("split", "features", "y").cache()
     numeric = fit_housing_linear(parsed)
     degree = lambda i: F.floor(F.col("features")[i]).cast("string")
     rows = parsed.select(
         "split", "y", array_to_vector(numeric.standardized("features")).alias("numbers"),
         F.concat_ws(":", degree(6), degree(7)).alias("area"), numeric.predict("features").alias("p_numeric"),
-    ).cache()
+    )
     train = rows.where(F.col("split") == "train")
     areas = StringIndexer(inputCol="area", outputCol="area_index", handleInvalid="keep").fit(train)  # unseen areas share a last index
     # Sums over all pairs of inputs give the model in one pass, but grow with the square of the areas.

@@ -155,3 +155,10 @@ def test_area_model_needs_no_pass_for_each_improvement(spark, sf001):
     HM.housing_area_fit(spark, sf001)
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("area-model")) < 30
+
+
+def test_area_model_parses_the_lines_once(spark, sf001, monkeypatch):
+    fit, kept = HM.fit_housing_linear, []
+    monkeypatch.setattr(HM, "fit_housing_linear", lambda parsed: kept.append(parsed.is_cached) or fit(parsed))
+    HM.housing_area_fit(spark, sf001)
+    assert kept == [True]
